@@ -21,8 +21,10 @@ and materialised.  Round 1 needs no join at all (every record holds the same
 edges with the ranks on ``src_id`` without moving the edges, sums the shares
 by ``dst_id`` with a map-side partial aggregate (hub pages cost no skew), and
 left-joins the sums onto the vertex ids, which share the partitioning of the
-sums.  When ranks are checkpointed, their hash partitioning survives, so a
-round shuffles nothing but the partial sums.
+sums.  Edges and vertex ids are cached after their checkpoint because a cached
+relation keeps reporting its hash partitioning to the planner.  Each round's
+ranks are checkpointed (lineage cut in the shared folder), so a round moves
+the V-row rank table and the partial sums, never the edges.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.wiki import links_of, title_of
 from linkrank.session import checkpoint_root
 
 DEFAULT_DAMPING = 0.85
@@ -49,11 +52,7 @@ def base_rank(damping: float) -> float:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the shared checkpoint folder, cutting its lineage.
-
-    The checkpoint keeps the frame's hash partitioning, so later joins on the
-    same key do not shuffle it again.
-    """
+    """Materialise a frame in the shared checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -84,18 +83,47 @@ class RankGraph:
     def from_records(cls, recs: DataFrame, partitions: int | None = None,
                      cut: Cut = checkpointed) -> "RankGraph":
         """Build the graph from records (title, links); titles may repeat."""
-        parts = _partitions(recs, partitions)
-        occurrences = recs.select(
-            F.col("title").alias("src"),
-            F.size(F.coalesce("links", F.array().cast("array<string>"))).alias("deg"),
-            F.explode_outer("links").alias("dst"),
+        graph, _ = cls._build(recs.select("title", "links"), partitions, cut)
+        return graph
+
+    @classmethod
+    def from_dump(cls, dump: DataFrame, partitions: int | None = None,
+                  cut: Cut = checkpointed) -> tuple["RankGraph", int]:
+        """Build the graph straight from dump lines; also returns N.
+
+        Untitled non-empty lines keep one row with a null title, so N (the
+        non-empty lines) comes out of the same scan and aggregation as the
+        link pairs instead of a second pass over the raw text.
+        """
+        line = F.coalesce(F.col("line"), F.lit(""))
+        rows = dump.where(line != "").select(
+            title_of(line).alias("title"), links_of(line).alias("links")
+        ).select(
+            "title",
+            F.when(F.col("title").isNull(), F.array().cast("array<string>"))
+            .otherwise(F.col("links")).alias("links"),
         )
-        pairs = cut(
-            occurrences.groupBy("src", "dst").agg(
-                F.count("dst").alias("n"),
-                F.sum(F.when(F.col("dst").isNotNull(), F.lit(1.0) / F.col("deg"))).alias("w1"),
-            )
+        return cls._build(rows, partitions, cut)
+
+    @classmethod
+    def _build(cls, rows: DataFrame, partitions: int | None,
+               cut: Cut) -> tuple["RankGraph", int]:
+        parts = _partitions(rows, partitions)
+        occurrences = rows.select(
+            F.col("title").alias("src"),
+            F.size("links").alias("deg"),
+            F.posexplode_outer("links").alias("pos", "dst"),
         )
+        # Read three times below (N, vertex degrees, edges); cached, not written.
+        # "lines" counts each input row once, on its first link or its only row.
+        pairs = occurrences.groupBy("src", "dst").agg(
+            F.count("dst").alias("n"),
+            F.sum(F.when(F.col("dst").isNotNull(), F.lit(1.0) / F.col("deg"))).alias("w1"),
+            F.sum((F.coalesce(F.col("pos"), F.lit(0)) == 0).cast("long")).alias("lines"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = pairs
+        n = int(cached.agg(F.sum("lines")).first()[0] or 0)
+        pairs = cached.where(F.col("src").isNotNull())
         # Ids are fixed once the checkpoint is written; a recomputation of the
         # id assignment is never read.
         titled = cut(
@@ -107,8 +135,7 @@ class RankGraph:
                 "out_degree",
             )
         )
-        vertices = cut(titled.repartition(parts, "id")).persist(StorageLevel.MEMORY_AND_DISK)
-        edges = (
+        edges = cut(
             pairs.where(F.col("dst").isNotNull())
             .join(titled.select(F.col("title").alias("src"), F.col("id").alias("src_id"),
                                 "out_degree"), "src")
@@ -119,15 +146,19 @@ class RankGraph:
                 (F.col("n") / F.col("out_degree")).alias("weight"),
                 F.col("w1").alias("first_weight"),
             )
-            .repartition(parts, "src_id")
         )
-        edges = cut(edges).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(vertices, edges, parts)
+        cached.unpersist()
+        return cls.from_saved(titled, edges, parts), n
 
     @classmethod
     def from_saved(cls, vertices: DataFrame, edges: DataFrame,
                    partitions: int | None = None) -> "RankGraph":
-        """Re-partition a graph read back from storage, once, and keep it cached."""
+        """Hash-partition materialised vertices and edges once and keep them cached.
+
+        A cached relation reports its hash partitioning to the planner (a
+        checkpoint or a file scan does not), so every round joins against the
+        edges in place and only the ranks move.
+        """
         parts = _partitions(edges, partitions)
         v = vertices.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
         e = edges.repartition(parts, "src_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,7 +177,7 @@ class RankGraph:
     def _damp(self, mass: DataFrame, damping: float) -> DataFrame:
         return (
             self.vertices.select("id")
-            .join(mass.withColumnRenamed("dst_id", "id"), "id", "left")
+            .join(mass.withColumnRenamed("dst_id", "id").hint("shuffle_hash"), "id", "left")
             .select(
                 "id",
                 (F.lit(base_rank(damping)) + F.lit(damping) * F.coalesce("mass", F.lit(0.0)))
@@ -164,7 +195,10 @@ class RankGraph:
 
     def step(self, ranks: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
         """One round from per-vertex ranks (id, rank)."""
-        shares = self.edges.join(ranks.withColumnRenamed("id", "src_id"), "src_id").select(
+        # The ranks are the hash-join build side; the edges stream through in
+        # place and are never sorted or moved.
+        build = ranks.withColumnRenamed("id", "src_id").hint("shuffle_hash")
+        shares = self.edges.join(build, "src_id").select(
             "dst_id", (F.col("rank") * F.col("weight")).alias("share")
         )
         mass = shares.groupBy("dst_id").agg(F.sum("share").alias("mass"))
@@ -207,6 +241,25 @@ def rank_dump_records(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
     return graph, ranks
 
 
+def rank_dump_lines(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
+                    damping: float = DEFAULT_DAMPING, partitions: int | None = None,
+                    cut: Cut = checkpointed) -> tuple[RankGraph, DataFrame]:
+    """Rank a dump's lines with N counted from the same parse; returns (graph, (id, rank))."""
+    graph, n = RankGraph.from_dump(dump, partitions, cut)
+    if rounds <= 0:
+        return graph, graph.vertices.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"))
+    ranks = cut(graph.seed_round(n, damping))
+    ranks = run_rounds(graph, ranks, rounds - 1, damping, cut, first_round=2)
+    return graph, ranks
+
+
+def dump_page_ranks(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
+                    damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """(title, rank) of every page of a dump after ``rounds`` rounds."""
+    graph, ranks = rank_dump_lines(dump, rounds, damping)
+    return graph.titled(ranks)
+
+
 def page_ranks(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
                damping: float = DEFAULT_DAMPING, partitions: int | None = None) -> DataFrame:
     """(title, rank) of every page of a dump after ``rounds`` rounds."""
@@ -214,14 +267,13 @@ def page_ranks(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
     return graph.titled(ranks)
 
 
-def rank_trajectory(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
+def rank_trajectory(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
                     damping: float = DEFAULT_DAMPING) -> DataFrame:
     """(title, ranks): every page's rank after rounds 1..rounds, in order.
 
-    Each round's ranks keep the vertex partitioning, so joining the rounds
-    side by side needs no shuffle.
+    The rounds are joined side by side on the vertex id.
     """
-    graph = RankGraph.from_records(recs)
+    graph, n = RankGraph.from_dump(dump)
     history = [checkpointed(graph.seed_round(n, damping))]
     for _ in range(2, rounds + 1):
         history.append(checkpointed(graph.step(history[-1], damping)))
@@ -233,7 +285,7 @@ def rank_trajectory(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
     return graph.vertices.join(joined, "id").select("title", F.col("rank").alias("ranks"))
 
 
-def rank_until_converged(recs: DataFrame, n: int, tolerance: float = 1e-6,
+def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
                          max_rounds: int = 200,
                          damping: float = DEFAULT_DAMPING) -> DataFrame:
     """(title, rank, rounds): run rounds until no rank moves by more than ``tolerance``.
@@ -241,7 +293,7 @@ def rank_until_converged(recs: DataFrame, n: int, tolerance: float = 1e-6,
     The largest change of a round is one aggregate over the co-partitioned
     join of two consecutive rounds; only that scalar reaches the driver.
     """
-    graph = RankGraph.from_records(recs)
+    graph, n = RankGraph.from_dump(dump)
     previous = checkpointed(graph.seed_round(n, damping))
     k = 1
     while k < max_rounds:

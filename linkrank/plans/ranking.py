@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import rank as engine
-from linkrank.operators.extract import records
 from linkrank.operators.order import sort_ranks, top_ranked
 from linkrank.plans.pipeline import run_rank_job
 from linkrank.session import job_folder
-from linkrank.sources.tables import count_non_empty, dump_lines
+from linkrank.sources.tables import dump_lines
 
 # Damping factor of the alternative ranking.
 ALTERNATIVE_DAMPING = 0.6
@@ -17,8 +16,7 @@ ALTERNATIVE_DAMPING = 0.6
 
 def _ranked(spark: SparkSession, tables_dir: str, rounds: int = engine.DEFAULT_ROUNDS,
             damping: float = engine.DEFAULT_DAMPING) -> DataFrame:
-    dump = dump_lines(spark, tables_dir)
-    return engine.page_ranks(records(dump), count_non_empty(dump), rounds, damping)
+    return engine.dump_page_ranks(dump_lines(spark, tables_dir), rounds, damping)
 
 
 def top_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,14 +39,12 @@ def rank_dump_first_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title, ranks): each page's rank after rounds 1 to 10."""
-    dump = dump_lines(spark, tables_dir)
-    return engine.rank_trajectory(records(dump), count_non_empty(dump))
+    return engine.rank_trajectory(dump_lines(spark, tables_dir))
 
 
 def rank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title, rank, rounds): rounds until no rank moves by more than 1e-6."""
-    dump = dump_lines(spark, tables_dir)
-    return engine.rank_until_converged(records(dump), count_non_empty(dump))
+    return engine.rank_until_converged(dump_lines(spark, tables_dir))
 
 
 def rank_with_damping(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import sketches
 from linkrank.operators.extract import records
 from linkrank.operators.order import top_ranked
-from linkrank.operators.rank import page_ranks
-from linkrank.sources.tables import count_non_empty, dump_lines
+from linkrank.operators.rank import dump_page_ranks
+from linkrank.sources.tables import dump_lines
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +36,5 @@ def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     The ranks are the ten-round ranks; only the ordering step is cut down to
     per-task top-k lists, so the result is within any error bound.
     """
-    dump = dump_lines(spark, tables_dir)
-    ranked = page_ranks(records(dump), count_non_empty(dump))
+    ranked = dump_page_ranks(dump_lines(spark, tables_dir))
     return top_ranked(ranked, 100).select("title", "rank")
