@@ -43,16 +43,192 @@ def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15") ->
 PAGE_RANKS_SQL = _rank_rounds_sql(10) + "SELECT title, rank FROM r10"
 
 
-def oracle_queries() -> dict[str, str]:
-    """Reference SQL by query name."""
-    return {
-        "top_ranked_pages": TOP_RANKED_PAGES_SQL,
-    }
+def _with_records(select: str) -> str:
+    return f"WITH recs AS ({RECORDS_SQL}),\nocc AS (SELECT title AS src, unnest(links) AS dst FROM recs)\n{select}"
 
 
+# Every page's rank after ten rounds with damping 0.6 (base 0.4).
+RANK_WITH_DAMPING_SQL = _rank_rounds_sql(10, "0.6", "0.4") + "SELECT title, rank FROM r10"
+
+# The whole ranking, highest first.
+RANK_DUMP_SQL = PAGE_RANKS_SQL + " ORDER BY rank DESC, title"
+
 # The hundred best pages after ten rounds, with positions.
 TOP_RANKED_PAGES_SQL = (
     _rank_rounds_sql(10)
     + "SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS position, "
     "title, rank FROM r10 ORDER BY rank DESC, title LIMIT 100"
 )
+
+# Link targets that are not pages.
+WANTED_PAGES_SQL = _with_records("""
+SELECT dst AS target, count(*) AS occurrences, count(DISTINCT src) AS linking_pages
+FROM occ WHERE dst NOT IN (SELECT title FROM recs) GROUP BY dst""")
+
+# Titles none of whose records has a link.
+DANGLING_PAGES_SQL = _with_records("""
+SELECT title, count(*) AS n_records FROM recs GROUP BY title HAVING sum(len(links)) = 0""")
+
+# Titles no link points at.
+ORPHAN_PAGES_SQL = _with_records("""
+SELECT title, sum(len(links))::BIGINT AS out_degree FROM recs
+WHERE title NOT IN (SELECT dst FROM occ) GROUP BY title""")
+
+# Titles that link to themselves.
+SELF_LINKING_PAGES_SQL = _with_records("""
+SELECT title, sum(len(list_filter(links, lambda x: x = title)))::BIGINT AS self_links,
+       sum(len(links))::BIGINT AS out_degree
+FROM recs GROUP BY title HAVING sum(len(list_filter(links, lambda x: x = title))) > 0""")
+
+# Pages per out-degree.
+OUT_DEGREE_HISTOGRAM_SQL = _with_records("""
+SELECT out_degree, count(*) AS pages FROM
+  (SELECT title, sum(len(links))::BIGINT AS out_degree FROM recs GROUP BY title)
+GROUP BY out_degree""")
+
+# Records and out-degree per title.
+OUT_DEGREES_SQL = _with_records("""
+SELECT title, count(*) AS n_records, sum(len(links))::BIGINT AS out_degree
+FROM recs GROUP BY title""")
+
+# In-links and distinct linking titles per page.
+IN_DEGREES_SQL = _with_records("""
+SELECT v.title, coalesce(i.in_links, 0) AS in_links, coalesce(i.in_sources, 0) AS in_sources
+FROM (SELECT DISTINCT title FROM recs) v
+LEFT JOIN (SELECT dst, count(*) AS in_links, count(DISTINCT src) AS in_sources
+           FROM occ GROUP BY dst) i ON i.dst = v.title""")
+
+# The hundred most linked targets.
+MOST_LINKED_TARGETS_SQL = _with_records("""
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, target) AS INTEGER) AS position,
+       target, occurrences, target IN (SELECT title FROM recs) AS is_page
+FROM (SELECT dst AS target, count(*) AS occurrences FROM occ GROUP BY dst)
+ORDER BY occurrences DESC, target LIMIT 100""")
+
+# Links carrying a state tag.
+UNENCODABLE_TARGETS_SQL = _with_records("""
+SELECT src AS title, dst AS link, count(*) AS occurrences FROM occ
+WHERE contains(dst, '<pr>') OR contains(dst, '</l>') GROUP BY src, dst""")
+
+# Per-record link occurrences with the record's degree.
+LINK_EDGES_SQL = f"""
+SELECT title AS src, unnest(links) AS dst, len(links)::INTEGER AS record_degree
+FROM ({RECORDS_SQL})"""
+
+# Non-empty line counts per file base name.
+COUNT_DUMP_LINES_SQL = """
+SELECT regexp_extract(file_path, '([^/]*)$', 1) AS file_name, count(*) AS n_lines
+FROM dump_lines WHERE line <> '' GROUP BY 1"""
+
+# N over all files and under the first-file rule.
+CORPUS_SIZE_SQL = f"""
+WITH c AS ({COUNT_DUMP_LINES_SQL})
+SELECT coalesce(sum(n_lines), 0)::BIGINT AS n_lines,
+       coalesce(arg_min(n_lines, file_name), 0)::BIGINT AS n_first_file FROM c"""
+
+# File positions read more than once.
+DUPLICATE_DUMP_ROWS_SQL = """
+SELECT file_path, line_offset, count(*) AS copies FROM dump_lines
+GROUP BY file_path, line_offset HAVING count(*) > 1"""
+
+# Lines, records and links per full path.
+LINE_COUNTS_BY_PATH_SQL = r"""
+SELECT file_path,
+       count(*) FILTER (WHERE line <> '') AS n_lines,
+       count(*) FILTER (WHERE regexp_matches(line, '<title>(.+?)</title>')) AS n_records,
+       coalesce(sum(CASE WHEN regexp_matches(line, '<title>(.+?)</title>') THEN
+         len([t FOR t IN [regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+              FOR x IN regexp_extract_all(line, '\[\[(.*?)\]\]', 1)] IF t <> '']) END), 0)::BIGINT
+         AS n_links
+FROM dump_lines GROUP BY file_path"""
+
+# One-row health report of the link graph.
+CORPUS_SUMMARY_SQL = r"""
+WITH recs AS (""" + RECORDS_SQL + r"""),
+occ AS (SELECT title AS src, unnest(links) AS dst FROM recs),
+v AS (SELECT DISTINCT title FROM recs)
+SELECT (SELECT count(*) FROM dump_lines) AS n_rows,
+       (SELECT count(*) FROM dump_lines WHERE line <> '') AS n_lines,
+       (SELECT count(*) FROM dump_lines WHERE line <> ''
+          AND NOT regexp_matches(line, '<title>(.+?)</title>')) AS n_untitled,
+       (SELECT count(*) FROM recs) AS n_records,
+       (SELECT count(*) FROM v) AS n_vertices,
+       (SELECT count(*) FROM occ) AS n_links,
+       (SELECT count(*) FROM occ WHERE dst NOT IN (SELECT title FROM v)) AS n_missing_links,
+       (SELECT count(*) FROM occ WHERE dst = src) AS n_self_links,
+       (SELECT count(*) FROM recs WHERE len(links) = 0) AS n_no_link_records"""
+
+# Current version of each edited title.
+LATEST_PAGE_EDITS_SQL = """
+SELECT title, edit_id, edited_at, deleted, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY edited_at DESC, edit_id DESC) AS pick
+  FROM (SELECT DISTINCT * FROM page_edits))
+WHERE pick = 1"""
+
+# Edits that arrived more than an hour late.
+LATE_EDITS_SQL = """
+SELECT DISTINCT edit_id, title, edited_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(edited_at)) AS delay_us
+FROM page_edits WHERE arrived_at > edited_at + INTERVAL 1 HOUR"""
+
+# Edit activity per title.
+PAGE_EDIT_ACTIVITY_SQL = """
+SELECT title, count(*) AS edits, count(*) FILTER (WHERE deleted) AS deletions,
+       min(edited_at) AS first_edit, max(edited_at) AS last_edit,
+       count(*) FILTER (WHERE arrived_at > edited_at + INTERVAL 1 HOUR) AS late
+FROM (SELECT DISTINCT * FROM page_edits) GROUP BY title"""
+
+_SAVED = "(SELECT title, rank, coalesce(links, []) AS links FROM saved_graph)"
+
+# One share per link occurrence of the saved graph.
+RANK_CONTRIBUTIONS_SQL = f"""
+SELECT title AS src, unnest(links) AS dst, rank / len(links) AS contribution FROM {_SAVED}"""
+
+# Mass received per link target.
+INBOUND_MASS_SQL = f"""
+SELECT dst, sum(contribution) AS mass FROM ({RANK_CONTRIBUTIONS_SQL}) GROUP BY dst"""
+
+# Mass received by existing pages.
+LINKS_TO_EXISTING_PAGES_SQL = f"""
+SELECT dst AS title, mass FROM ({INBOUND_MASS_SQL}) WHERE dst IN (SELECT title FROM saved_graph)"""
+
+# Mass and next rank of every saved page.
+ATTACH_MASS_SQL = f"""
+SELECT g.title, coalesce(m.mass, 0.0) AS mass, 0.15 + 0.85 * coalesce(m.mass, 0.0) AS next_rank
+FROM saved_graph g LEFT JOIN ({INBOUND_MASS_SQL}) m ON m.dst = g.title"""
+
+# Saved pages by rank.
+SORT_RANKS_SQL = "SELECT title, rank FROM saved_graph ORDER BY rank DESC, title"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL by query name."""
+    return {
+        "top_ranked_pages": TOP_RANKED_PAGES_SQL,
+        "rank_dump": RANK_DUMP_SQL,
+        "rank_with_damping": RANK_WITH_DAMPING_SQL,
+        "wanted_pages": WANTED_PAGES_SQL,
+        "dangling_pages": DANGLING_PAGES_SQL,
+        "orphan_pages": ORPHAN_PAGES_SQL,
+        "self_linking_pages": SELF_LINKING_PAGES_SQL,
+        "out_degree_histogram": OUT_DEGREE_HISTOGRAM_SQL,
+        "out_degrees": OUT_DEGREES_SQL,
+        "in_degrees": IN_DEGREES_SQL,
+        "most_linked_targets": MOST_LINKED_TARGETS_SQL,
+        "unencodable_targets": UNENCODABLE_TARGETS_SQL,
+        "link_edges": LINK_EDGES_SQL,
+        "clean_links": RECORDS_SQL,
+        "count_dump_lines": COUNT_DUMP_LINES_SQL,
+        "corpus_size": CORPUS_SIZE_SQL,
+        "duplicate_dump_rows": DUPLICATE_DUMP_ROWS_SQL,
+        "line_counts_by_path": LINE_COUNTS_BY_PATH_SQL,
+        "corpus_summary": CORPUS_SUMMARY_SQL,
+        "latest_page_edits": LATEST_PAGE_EDITS_SQL,
+        "late_edits": LATE_EDITS_SQL,
+        "page_edit_activity": PAGE_EDIT_ACTIVITY_SQL,
+        "rank_contributions": RANK_CONTRIBUTIONS_SQL,
+        "inbound_mass": INBOUND_MASS_SQL,
+        "links_to_existing_pages": LINKS_TO_EXISTING_PAGES_SQL,
+        "attach_mass": ATTACH_MASS_SQL,
+        "sort_ranks": SORT_RANKS_SQL,
+    }

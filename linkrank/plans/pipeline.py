@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import line_counts, lines_with_file_name, records
-from linkrank.operators.order import RANK_ORDER
+from linkrank.operators.order import rank_order
 from linkrank.operators.rank import DEFAULT_DAMPING, DEFAULT_ROUNDS, RankGraph
 from linkrank.session import committed, remove_own
 from linkrank.sources.ranking import write_ranking
@@ -101,4 +101,4 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
     if not committed(spark, ranking_path):
         write_ranking(final, ranking_path)
     graph.release()
-    return final.orderBy(*RANK_ORDER)
+    return final.orderBy(*rank_order())
