@@ -24,8 +24,13 @@ def _line():
 
 
 def lines_with_file_name(dump: DataFrame) -> DataFrame:
-    """(file_name, line): every dump row tagged with the base name of its file."""
-    return dump.select(base_name("file_path").alias("file_name"), _line().alias("line"))
+    """(file_name, line): every dump row tagged with the base name of its file.
+
+    Accepts dump rows with a full ``file_path`` or lines already tagged with
+    a ``file_name`` (as ``linkrank.sources.dump.read_dump`` gives).
+    """
+    name = base_name("file_path") if "file_path" in dump.columns else F.col("file_name")
+    return dump.select(name.alias("file_name"), _line().alias("line"))
 
 
 def non_empty_lines(lines: DataFrame) -> DataFrame:

@@ -57,14 +57,19 @@ def seed_graph(spark: SparkSession, dump: DataFrame, n: int, folder: str) -> Dat
 
 
 def prepared_graph(spark: SparkSession, seeded: DataFrame, folder: str) -> RankGraph:
+    """Vertex ids and edges, written under ``folder/graph`` once and cached per run."""
     path = f"{folder}/graph"
-    if not (committed(spark, f"{path}/vertices") and committed(spark, f"{path}/edges")):
-        built = RankGraph.from_records(seeded.select("title", "links"))
-        built.save(path)
-        built.release()
-    return RankGraph.from_saved(
-        spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges")
-    )
+    vertices, edges = f"{path}/vertices", f"{path}/edges"
+    if not (committed(spark, vertices) and committed(spark, edges)):
+        written = iter([vertices, edges])
+
+        def write(frame: DataFrame) -> DataFrame:
+            target = next(written)
+            frame.write.mode("overwrite").parquet(target)
+            return spark.read.parquet(target)
+
+        RankGraph.from_records(seeded.select("title", "links"), cut=write).release()
+    return RankGraph.from_saved(spark.read.parquet(vertices), spark.read.parquet(edges))
 
 
 def _last_round(spark: SparkSession, rounds_dir: str, rounds: int) -> int:
