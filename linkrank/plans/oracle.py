@@ -19,15 +19,22 @@ WHERE regexp_matches(line, '<title>(.+?)</title>')
 """
 
 
-def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15") -> str:
-    """Ten (or ``rounds``) unrolled rounds, as a chain of CTEs ending in r{rounds}."""
+def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15",
+                     lines: str = "dump_lines", n_sql: str | None = None,
+                     prefix: str = "") -> str:
+    """Unrolled rounds as a chain of CTEs ending in r{rounds}.
+
+    ``lines`` is a relation with a ``line`` column; ``n_sql`` overrides N, the
+    count of its non-empty lines; ``prefix`` adds CTEs in front.
+    """
+    n_sql = n_sql or f"(SELECT count(*) FROM {lines} WHERE line <> '')"
+    records = RECORDS_SQL.replace("FROM dump_lines", f"FROM {lines}")
     parts = [
-        f"recs AS MATERIALIZED ({RECORDS_SQL})",
+        f"recs AS MATERIALIZED ({records})",
         "e0 AS (SELECT title AS src, unnest(links) AS dst, len(links) AS record_degree FROM recs)",
         "e AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY src) AS out_degree FROM e0)",
         "v AS MATERIALIZED (SELECT DISTINCT title FROM recs)",
-        "r0 AS (SELECT title, 1::DOUBLE / (SELECT count(*) FROM dump_lines WHERE line <> '') "
-        "AS rank FROM v)",
+        f"r0 AS (SELECT title, 1::DOUBLE / {n_sql} AS rank FROM v)",
     ]
     for k in range(1, rounds + 1):
         degree = "record_degree" if k == 1 else "out_degree"
@@ -36,6 +43,24 @@ def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15") ->
             f"FROM v LEFT JOIN (SELECT dst, sum(rank / {degree}) AS mass "
             f"FROM e JOIN r{k - 1} ON src = title GROUP BY dst) ON dst = title)"
         )
+    return "WITH " + prefix + ",\n".join(parts) + "\n"
+
+
+def _saved_rounds_sql(first: int, last: int) -> str:
+    """Rounds ``first``..``last`` over saved_graph, starting from its stored ranks."""
+    parts = [
+        "g AS (SELECT title, rank, coalesce(links, []) AS links FROM saved_graph)",
+        "e AS MATERIALIZED (SELECT title AS src, unnest(links) AS dst, len(links) AS out_degree "
+        "FROM g)",
+        "v AS (SELECT title FROM g)",
+        f"r{first - 1} AS (SELECT title, rank FROM g)",
+    ]
+    for k in range(first, last + 1):
+        parts.append(
+            f"r{k} AS (SELECT title, 0.15::DOUBLE + coalesce(mass, 0) * 0.85::DOUBLE AS rank "
+            f"FROM v LEFT JOIN (SELECT dst, sum(rank / out_degree) AS mass "
+            f"FROM e JOIN r{k - 1} ON src = title GROUP BY dst) ON dst = title)"
+        )
     return "WITH " + ",\n".join(parts) + "\n"
 
 
@@ -201,6 +226,147 @@ FROM saved_graph g LEFT JOIN ({INBOUND_MASS_SQL}) m ON m.dst = g.title"""
 SORT_RANKS_SQL = "SELECT title, rank FROM saved_graph ORDER BY rank DESC, title"
 
 
+_CLEAN_LINKS = r"""[t FOR t IN [regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+                    FOR x IN regexp_extract_all(line, '\[\[(.*?)\]\]', 1)] IF t <> '']"""
+_HAS_TITLE = "regexp_matches(line, '<title>(.+?)</title>')"
+_TITLE = "regexp_extract(line, '<title>(.+?)</title>', 1)"
+
+# Lines that are not empty.
+NON_EMPTY_LINES_SQL = "SELECT file_path, line_offset, line FROM dump_lines WHERE line <> ''"
+
+# The title of every titled line.
+EXTRACT_TITLES_SQL = f"""
+SELECT file_path, line_offset, {_TITLE} AS title FROM dump_lines WHERE {_HAS_TITLE}"""
+
+# Raw link bodies of every titled line.
+EXTRACT_LINKS_SQL = rf"""
+SELECT file_path, line_offset, {_TITLE} AS title,
+       regexp_extract_all(line, '\[\[(.*?)\]\]', 1) AS raw_links
+FROM dump_lines WHERE {_HAS_TITLE}"""
+
+# Non-empty lines without a title, with their non-blank links.
+UNTITLED_LINES_SQL = f"""
+SELECT file_path, line_offset, line, len({_CLEAN_LINKS})::INTEGER AS lost_links
+FROM dump_lines WHERE line <> '' AND NOT {_HAS_TITLE}"""
+
+# Lines tagged with their file base name.
+INGEST_DUMP_SQL = "SELECT regexp_extract(file_path, '([^/]*)$', 1) AS file_name, line FROM dump_lines"
+
+# Records seeded with 1/N.
+BUILD_LINK_GRAPH_SQL = f"""
+SELECT title, 1::DOUBLE / (SELECT count(*) FROM dump_lines WHERE line <> '') AS rank, links
+FROM ({RECORDS_SQL})"""
+
+# Repeated titles collapsed, links sorted.
+MERGE_PAGES_SQL = f"""
+SELECT title, count(*) AS n_records, list_sort(flatten(list(links))) AS links
+FROM ({RECORDS_SQL}) GROUP BY title"""
+
+# Titles on several lines.
+REPEATED_TITLES_SQL = f"""
+SELECT {_TITLE} AS title, count(*) AS n_records, count(DISTINCT file_path) AS n_paths,
+       count(DISTINCT line) AS n_distinct_lines
+FROM dump_lines WHERE {_HAS_TITLE} GROUP BY 1 HAVING count(*) > 1"""
+
+# Links that resolve to a page after removing label, section, padding, colon or case.
+NEAR_MISS_LINKS_SQL = _with_records(r"""
+, v AS (SELECT DISTINCT title FROM recs),
+m AS (SELECT dst AS target, count(*) AS occurrences FROM occ
+      WHERE dst NOT IN (SELECT title FROM v) GROUP BY dst),
+c AS (SELECT target, occurrences,
+             regexp_replace(regexp_replace(regexp_extract(target, '^([^|#]*)', 1),
+                            '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^:', '') AS c FROM m)
+SELECT target, CASE WHEN c IN (SELECT title FROM v) THEN c
+                    ELSE upper(left(c, 1)) || substr(c, 2) END AS resolved_title, occurrences
+FROM c WHERE c IN (SELECT title FROM v) OR upper(left(c, 1)) || substr(c, 2) IN (SELECT title FROM v)
+""").replace("occ AS (SELECT title AS src, unnest(links) AS dst FROM recs)\n\n,",
+             "occ AS (SELECT title AS src, unnest(links) AS dst FROM recs)\n,")
+
+_STATE_RANK = "regexp_extract(state, '<pr>(.+?)</pr>', 1)"
+
+# Tagged state decoded into typed columns.
+DECODE_GRAPH_SQL = f"""
+SELECT title, CAST({_STATE_RANK} AS DOUBLE) AS rank,
+       regexp_extract_all(state, '<l>(.+?)</l>', 1) AS links
+FROM rank_state WHERE state <> ''"""
+
+# Tagged state rows a rank job cannot read.
+RANK_STATE_ERRORS_SQL = rf"""
+SELECT title, state, CASE WHEN NOT regexp_matches(state, '<pr>(.+?)</pr>') THEN 'no rank'
+                          ELSE 'bad rank' END AS reason
+FROM rank_state WHERE state <> '' AND (NOT regexp_matches(state, '<pr>(.+?)</pr>') OR NOT
+  regexp_full_match({_STATE_RANK}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))"""
+
+# Every tagged record by rank.
+SORT_SAVED_STATE_SQL = f"""
+SELECT title, CAST({_STATE_RANK} AS DOUBLE) AS rank FROM rank_state WHERE state <> ''
+ORDER BY rank DESC, title"""
+
+# One round over tagged state.
+RANK_ROUND_SQL = f"""
+WITH recs AS ({DECODE_GRAPH_SQL}),
+m AS (SELECT dst, sum(rank / deg) AS mass FROM
+      (SELECT rank, len(links) AS deg, unnest(links) AS dst FROM recs) GROUP BY dst)
+SELECT t.title, 0.15 + 0.85 * coalesce(m.mass, 0.0) AS rank, t.links
+FROM (SELECT title, list_sort(flatten(list(links))) AS links FROM recs GROUP BY title) t
+LEFT JOIN m ON m.dst = t.title"""
+
+# Saved graph continued to round 10, by rank.
+RESUME_RANKING_SQL = _saved_rounds_sql(5, 10) + "SELECT title, rank FROM r10 ORDER BY rank DESC, title"
+
+# Saved graph after ten more rounds, with its links.
+RANK_SAVED_GRAPH_SQL = _saved_rounds_sql(1, 10) + "SELECT title, r10.rank, g.links FROM r10 JOIN g USING (title)"
+
+# The saved graph read back.
+SAVE_GRAPH_STATE_SQL = "SELECT title, rank, coalesce(links, []) AS links FROM saved_graph"
+
+# Ranks after each of ten rounds.
+RANK_TRAJECTORY_SQL = _rank_rounds_sql(10) + "SELECT v.title, [" + ", ".join(
+    f"r{k}.rank" for k in range(1, 11)) + "] AS ranks FROM v " + " ".join(
+    f"JOIN r{k} ON r{k}.title = v.title" for k in range(1, 11))
+
+# Ranking with N from the first file base name.
+_FIRST_FILE_N = ("(SELECT count(*) FROM dump_lines WHERE line <> '' AND "
+                 "regexp_extract(file_path, '([^/]*)$', 1) = (SELECT min(regexp_extract(file_path, "
+                 "'([^/]*)$', 1)) FROM dump_lines WHERE line <> ''))")
+RANK_DUMP_FIRST_FILE_SQL = (_rank_rounds_sql(10, n_sql=_FIRST_FILE_N)
+                            + "SELECT title, rank FROM r10 ORDER BY rank DESC, title")
+
+# The dump with the edit feed applied.
+APPLY_PAGE_EDITS_SQL = f"""
+WITH latest AS ({LATEST_PAGE_EDITS_SQL}),
+dl AS (SELECT line, {_TITLE} AS t FROM dump_lines)
+SELECT line, false AS from_edit FROM dl WHERE t = '' OR t NOT IN (SELECT title FROM latest)
+UNION ALL
+SELECT line, true AS from_edit FROM latest WHERE NOT deleted"""
+
+# Ranking after the edit feed is applied.
+RANK_AFTER_EDITS_SQL = _rank_rounds_sql(
+    10, lines="applied", prefix=f"applied AS MATERIALIZED ({APPLY_PAGE_EDITS_SQL}),\n"
+) + "SELECT title, rank FROM r10"
+
+# On-time, first deliveries of the feed.
+_ON_TIME = """(SELECT DISTINCT * FROM page_edits
+              WHERE NOT (arrived_at > edited_at + INTERVAL 1 HOUR))"""
+
+# Current page versions from on-time edits.
+STREAM_LATEST_EDITS_SQL = LATEST_PAGE_EDITS_SQL.replace(
+    "(SELECT DISTINCT * FROM page_edits)", _ON_TIME)
+
+# On-time edits per hour of edit time.
+STREAM_EDITS_PER_HOUR_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, edited_at) AS window_start, count(*) AS edits,
+       count(*) FILTER (WHERE deleted) AS deletions, count(DISTINCT title) AS pages
+FROM {_ON_TIME} GROUP BY 1"""
+
+# Link occurrences of every live, titled edit.
+STREAM_EDIT_LINKS_SQL = f"""
+SELECT edit_id, src, links[i] AS dst, i::INTEGER AS position FROM (
+  SELECT edit_id, {_TITLE} AS src, {_CLEAN_LINKS} AS links
+  FROM (SELECT DISTINCT * FROM page_edits) WHERE NOT deleted AND {_HAS_TITLE}),
+  LATERAL (SELECT unnest(generate_series(1, len(links))) AS i)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -231,4 +397,28 @@ def oracle_queries() -> dict[str, str]:
         "links_to_existing_pages": LINKS_TO_EXISTING_PAGES_SQL,
         "attach_mass": ATTACH_MASS_SQL,
         "sort_ranks": SORT_RANKS_SQL,
+        "non_empty_lines": NON_EMPTY_LINES_SQL,
+        "extract_titles": EXTRACT_TITLES_SQL,
+        "extract_links": EXTRACT_LINKS_SQL,
+        "untitled_lines": UNTITLED_LINES_SQL,
+        "ingest_dump": INGEST_DUMP_SQL,
+        "build_link_graph": BUILD_LINK_GRAPH_SQL,
+        "merge_pages": MERGE_PAGES_SQL,
+        "repeated_titles": REPEATED_TITLES_SQL,
+        "near_miss_links": NEAR_MISS_LINKS_SQL,
+        "decode_graph": DECODE_GRAPH_SQL,
+        "rank_state_errors": RANK_STATE_ERRORS_SQL,
+        "sort_saved_state": SORT_SAVED_STATE_SQL,
+        "rank_round": RANK_ROUND_SQL,
+        "resume_ranking": RESUME_RANKING_SQL,
+        "rank_saved_graph": RANK_SAVED_GRAPH_SQL,
+        "save_graph_state": SAVE_GRAPH_STATE_SQL,
+        "rank_trajectory": RANK_TRAJECTORY_SQL,
+        "rank_dump_first_file": RANK_DUMP_FIRST_FILE_SQL,
+        "apply_page_edits": APPLY_PAGE_EDITS_SQL,
+        "rank_after_edits": RANK_AFTER_EDITS_SQL,
+        "stream_line_counts": COUNT_DUMP_LINES_SQL,
+        "stream_latest_edits": STREAM_LATEST_EDITS_SQL,
+        "stream_edits_per_hour": STREAM_EDITS_PER_HOUR_SQL,
+        "stream_edit_links": STREAM_EDIT_LINKS_SQL,
     }

@@ -79,10 +79,13 @@ def assert_same_rows(actual, expected, rel=1e-9, ordered=False):
     if not ordered:
         a, e = sorted(a, key=_key), sorted(e, key=_key)
     for x, y in zip(a, e):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, tuple) and len(u) == 2 and u[0] == "f":
-                assert isinstance(v, tuple) and math.isclose(u[1], v[1], rel_tol=rel,
-                                                             abs_tol=1e-12), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert _close(x, y, rel), (x, y)
+
+
+def _close(u, v, rel) -> bool:
+    if isinstance(u, tuple) and len(u) == 2 and u[0] == "f":
+        return (isinstance(v, tuple) and len(v) == 2 and v[0] == "f"
+                and math.isclose(u[1], v[1], rel_tol=rel, abs_tol=1e-12))
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(p, q, rel) for p, q in zip(u, v))
+    return u == v

@@ -1,4 +1,10 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their reference SQL, run by DuckDB over the same tables.
+
+Each query runs over the sf0.01 tables and over the small odd tables (nulls,
+repeated rows and keys).  Ordered results are compared as multisets, and their
+order is checked on the Spark side, so ranks equal up to the last bit may tie
+either way between the engines.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +14,7 @@ import duckdb
 import pytest
 from conftest import assert_same_rows
 
-from linkrank.plans import dump, edits, graph, ranking, state
+from linkrank.plans import dump, edits, graph, ranking, state, streams
 from linkrank.plans.oracle import oracle_queries
 
 TABLES = ["dump_lines", "page_edits", "rank_state", "saved_graph"]
@@ -16,7 +22,9 @@ TABLES = ["dump_lines", "page_edits", "rank_state", "saved_graph"]
 QUERIES = {
     "top_ranked_pages": ranking.top_ranked_pages,
     "rank_dump": ranking.rank_dump,
+    "rank_dump_first_file": ranking.rank_dump_first_file,
     "rank_with_damping": ranking.rank_with_damping,
+    "rank_trajectory": ranking.rank_trajectory,
     "wanted_pages": graph.wanted_pages,
     "dangling_pages": graph.dangling_pages,
     "orphan_pages": graph.orphan_pages,
@@ -26,6 +34,9 @@ QUERIES = {
     "in_degrees": graph.in_degrees,
     "most_linked_targets": graph.most_linked_targets,
     "unencodable_targets": graph.unencodable_targets,
+    "merge_pages": graph.merge_pages,
+    "repeated_titles": graph.repeated_titles,
+    "near_miss_links": graph.near_miss_links,
     "link_edges": dump.link_edges,
     "clean_links": dump.clean_links,
     "count_dump_lines": dump.count_dump_lines,
@@ -33,31 +44,71 @@ QUERIES = {
     "duplicate_dump_rows": dump.duplicate_dump_rows,
     "line_counts_by_path": dump.line_counts_by_path,
     "corpus_summary": dump.corpus_summary,
+    "non_empty_lines": dump.non_empty_lines,
+    "extract_titles": dump.extract_titles,
+    "extract_links": dump.extract_links,
+    "untitled_lines": dump.untitled_lines,
+    "ingest_dump": dump.ingest_dump,
+    "build_link_graph": dump.build_link_graph,
     "latest_page_edits": edits.latest_page_edits,
     "late_edits": edits.late_edits,
     "page_edit_activity": edits.page_edit_activity,
+    "apply_page_edits": edits.apply_page_edits,
+    "rank_after_edits": edits.rank_after_edits,
     "rank_contributions": state.rank_contributions,
     "inbound_mass": state.inbound_mass,
     "links_to_existing_pages": state.links_to_existing_pages,
     "attach_mass": state.attach_mass,
     "sort_ranks": state.sort_ranks,
+    "decode_graph": state.decode_graph,
+    "rank_state_errors": state.rank_state_errors,
+    "sort_saved_state": state.sort_saved_state,
+    "rank_round": state.rank_round,
+    "resume_ranking": state.resume_ranking,
+    "rank_saved_graph": state.rank_saved_graph,
+    "save_graph_state": state.save_graph_state,
+    "stream_line_counts": streams.stream_line_counts,
+    "stream_latest_edits": streams.stream_latest_edits,
+    "stream_edits_per_hour": streams.stream_edits_per_hour,
+    "stream_edit_links": streams.stream_edit_links,
 }
 
-ORDERED = {"top_ranked_pages", "rank_dump", "most_linked_targets"}
+ORDERED = {"top_ranked_pages", "rank_dump", "rank_dump_first_file", "resume_ranking",
+           "sort_saved_state", "sort_ranks", "most_linked_targets"}
+FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
-def duck(small_tables):
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM "
-                f"read_parquet('{os.path.join(small_tables, name + '.parquet')}')")
-    return con
+def ducks(data_dir):
+    connections = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.sql("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = os.path.join(data_dir, folder, name + ".parquet")
+            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        connections[folder] = con
+    return connections
+
+
+def assert_ranked_order(rows):
+    """Rank descending; equal ranks by title ascending."""
+    for before, after in zip(rows, rows[1:]):
+        assert before.rank >= after.rank
+        if before.rank == after.rank:
+            assert before.title <= after.title
+
+
+def test_every_reference_has_a_query():
+    assert set(oracle_queries()) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_query_matches_reference_sql(spark, duck, small_tables, name):
-    expected = duck.sql(oracle_queries()[name]).fetchall()
-    actual = [tuple(r) for r in QUERIES[name](spark, small_tables).collect()]
-    assert_same_rows(actual, expected, rel=1e-9, ordered=name in ORDERED)
+def test_query_matches_reference_sql(spark, ducks, data_dir, folder, name):
+    expected = ducks[folder].sql(oracle_queries()[name]).fetchall()
+    rows = QUERIES[name](spark, os.path.join(data_dir, folder)).collect()
+    if name in ORDERED and name != "most_linked_targets":
+        assert_ranked_order(rows)
+    assert_same_rows([tuple(r) for r in rows], expected, rel=1e-9,
+                     ordered=name == "most_linked_targets")
