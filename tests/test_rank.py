@@ -161,3 +161,28 @@ def test_saved_graph_rounds_split_anywhere(spark, tiny_tables):
     assert_same_rows(graph.titled(six).collect(), graph.titled(three_three).collect(), 1e-12)
     assert Counter(r.title for r in graph.titled(six).collect()) == Counter(
         r.title for r in saved.collect())
+
+
+def test_until_converged_matches_brute_force(spark, tiny_tables):
+    from linkrank.operators.rank import rank_until_converged
+
+    dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
+    lines = [r.line for r in dump.collect()]
+    previous, k = brute_force(lines, 1), 1
+    while k < 200:
+        current = brute_force(lines, k + 1)
+        k += 1
+        if max(abs(current[t] - previous[t]) for t in current) <= 1e-6:
+            break
+        previous = current
+    got = rank_until_converged(dump).collect()
+    assert {r.rounds for r in got} == {k}
+    close({r.title: r.rank for r in got}, current, 1e-9)
+
+
+def test_stream_refresh_ends_at_the_batch_ranking(spark, tiny_tables):
+    from linkrank.plans.edits import rank_after_edits
+    from linkrank.plans.streams import stream_rank_refresh
+
+    streamed = stream_rank_refresh(spark, tiny_tables).select("title", "rank")
+    assert_same_rows(streamed.collect(), rank_after_edits(spark, tiny_tables).collect())
