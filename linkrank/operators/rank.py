@@ -23,15 +23,17 @@ by ``dst_id`` with a map-side partial aggregate (hub pages cost no skew), and
 left-joins the sums onto the vertex ids, which share the partitioning of the
 sums.  Edges and vertex ids are cached after their checkpoint because a cached
 relation keeps reporting its hash partitioning to the planner.  Each round's
-ranks are checkpointed (lineage cut in the shared folder), so a round moves
-the V-row rank table and the partial sums, never the edges.
+ranks are checkpointed (lineage cut in the shared folder).  Rounds run with a
+fixed plan (see ``fixed_plan``), under which the checkpointed ranks keep their
+partitioning too, so a round shuffles only the partial sums.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import Callable
+from typing import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -57,6 +59,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def fixed_plan(spark) -> Iterator[None]:
+    """Run the rank rounds without adaptive re-planning, then restore the setting.
+
+    A round's plan is fixed and needs nothing adaptive execution offers: its
+    joins are co-partitioned or hash joins on unique keys, and its only big
+    shuffle carries partial sums, so hub pages cost no skew.  Without it, a
+    round runs as one job instead of stage by stage, and a checkpointed rank
+    table keeps reporting its hash partitioning, so consecutive rounds do not
+    shuffle the ranks at all.  The graph build, whose joins meet hub pages,
+    keeps adaptive skew handling.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -222,10 +248,11 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,
                first_round: int = 1,
                on_round: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
     """Apply ``rounds`` more rounds to (id, rank), cutting lineage after each."""
-    for k in range(first_round, first_round + rounds):
-        ranks = cut(graph.step(ranks, damping))
-        if on_round:
-            on_round(k, ranks)
+    with fixed_plan(ranks.sparkSession):
+        for k in range(first_round, first_round + rounds):
+            ranks = cut(graph.step(ranks, damping))
+            if on_round:
+                on_round(k, ranks)
     return ranks
 
 
@@ -236,8 +263,10 @@ def rank_dump_records(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
     graph = RankGraph.from_records(recs, partitions, cut)
     if rounds <= 0:
         return graph, graph.vertices.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"))
-    ranks = cut(graph.seed_round(n, damping))
+    with fixed_plan(recs.sparkSession):
+        ranks = cut(graph.seed_round(n, damping))
     ranks = run_rounds(graph, ranks, rounds - 1, damping, cut, first_round=2)
+    graph.edges.unpersist()
     return graph, ranks
 
 
@@ -248,8 +277,10 @@ def rank_dump_lines(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
     graph, n = RankGraph.from_dump(dump, partitions, cut)
     if rounds <= 0:
         return graph, graph.vertices.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"))
-    ranks = cut(graph.seed_round(n, damping))
+    with fixed_plan(dump.sparkSession):
+        ranks = cut(graph.seed_round(n, damping))
     ranks = run_rounds(graph, ranks, rounds - 1, damping, cut, first_round=2)
+    graph.edges.unpersist()
     return graph, ranks
 
 
@@ -274,9 +305,11 @@ def rank_trajectory(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
     The rounds are joined side by side on the vertex id.
     """
     graph, n = RankGraph.from_dump(dump)
-    history = [checkpointed(graph.seed_round(n, damping))]
-    for _ in range(2, rounds + 1):
-        history.append(checkpointed(graph.step(history[-1], damping)))
+    with fixed_plan(dump.sparkSession):
+        history = [checkpointed(graph.seed_round(n, damping))]
+        for _ in range(2, rounds + 1):
+            history.append(checkpointed(graph.step(history[-1], damping)))
+    graph.edges.unpersist()
     joined = history[0].withColumnRenamed("rank", "r1")
     for k, frame in enumerate(history[1:], start=2):
         joined = joined.join(frame.withColumnRenamed("rank", f"r{k}"), "id")
@@ -294,17 +327,19 @@ def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
     join of two consecutive rounds; only that scalar reaches the driver.
     """
     graph, n = RankGraph.from_dump(dump)
-    previous = checkpointed(graph.seed_round(n, damping))
-    k = 1
-    while k < max_rounds:
-        current = checkpointed(graph.step(previous, damping))
-        k += 1
-        moved = (
-            current.join(previous.withColumnRenamed("rank", "before"), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("before"))).alias("moved"))
-            .first()["moved"]
-        )
-        previous = current
-        if moved is None or moved <= tolerance:
-            break
+    with fixed_plan(dump.sparkSession):
+        previous = checkpointed(graph.seed_round(n, damping))
+        k = 1
+        while k < max_rounds:
+            current = checkpointed(graph.step(previous, damping))
+            k += 1
+            moved = (
+                current.join(previous.withColumnRenamed("rank", "before"), "id")
+                .agg(F.max(F.abs(F.col("rank") - F.col("before"))).alias("moved"))
+                .first()["moved"]
+            )
+            previous = current
+            if moved is None or moved <= tolerance:
+                break
+    graph.edges.unpersist()
     return graph.titled(previous).withColumn("rounds", F.lit(k).cast("int"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.extract import line_counts, lines_with_file_name, records
 from linkrank.operators.order import rank_order
-from linkrank.operators.rank import DEFAULT_DAMPING, DEFAULT_ROUNDS, RankGraph
+from linkrank.operators.rank import DEFAULT_DAMPING, DEFAULT_ROUNDS, RankGraph, fixed_plan
 from linkrank.session import committed, remove_own
 from linkrank.sources.ranking import write_ranking
 
@@ -89,15 +89,16 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
     rounds_dir = f"{folder}/rounds"
     done = _last_round(spark, rounds_dir, rounds)
     written_here: set[int] = set()
-    for k in range(done + 1, rounds + 1):
-        if k == 1:
-            ranks = graph.seed_round(n, damping)
-        else:
-            ranks = graph.step(spark.read.parquet(f"{rounds_dir}/round={k - 1}"), damping)
-        ranks.write.mode("overwrite").parquet(f"{rounds_dir}/round={k}")
-        written_here.add(k)
-        if k - 1 in written_here:
-            remove_own(spark, f"{rounds_dir}/round={k - 1}")
+    with fixed_plan(spark):
+        for k in range(done + 1, rounds + 1):
+            if k == 1:
+                ranks = graph.seed_round(n, damping)
+            else:
+                ranks = graph.step(spark.read.parquet(f"{rounds_dir}/round={k - 1}"), damping)
+            ranks.write.mode("overwrite").parquet(f"{rounds_dir}/round={k}")
+            written_here.add(k)
+            if k - 1 in written_here:
+                remove_own(spark, f"{rounds_dir}/round={k - 1}")
     if rounds > 0:
         final = graph.titled(spark.read.parquet(f"{rounds_dir}/round={rounds}"))
     else:

@@ -31,8 +31,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than cores.
+
+    Parsing is CPU-bound, and a small table stored as one Parquet row group
+    scans as one task.  A large input already scans as many splits, so this
+    leaves it alone and adds no shuffle.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, DUMP_LINES)
+    """The dump table, spread over all cores if it scans as fewer tasks."""
+    return spread(read_table(spark, tables_dir, DUMP_LINES))
 
 
 def page_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
