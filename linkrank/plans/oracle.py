@@ -367,6 +367,23 @@ SELECT edit_id, src, links[i] AS dst, i::INTEGER AS position FROM (
   LATERAL (SELECT unnest(generate_series(1, len(links))) AS i)"""
 
 
+# The ten best pages of every namespace (number from the page's <ns> tag).
+TOP_PAGES_BY_NAMESPACE_SQL = _rank_rounds_sql(10) + f""",
+pages AS (SELECT {_TITLE} AS title,
+                 min(CAST(nullif(regexp_extract(line, '<ns>(-?[0-9]+)</ns>', 1), '') AS INTEGER)) AS ns
+          FROM dump_lines WHERE {_HAS_TITLE} GROUP BY 1),
+prefixes AS (SELECT ns, prefix, count(*) AS n FROM
+             (SELECT ns, regexp_extract(title, '^([^:]*):', 1) AS prefix FROM pages WHERE ns <> 0)
+             WHERE prefix <> '' GROUP BY ns, prefix),
+names AS (SELECT ns, arg_max(prefix, (n, prefix)) AS namespace FROM prefixes GROUP BY ns),
+ranked AS (SELECT r10.title, r10.rank, pages.ns,
+                  row_number() OVER (PARTITION BY pages.ns ORDER BY r10.rank DESC, r10.title) AS position
+           FROM r10 JOIN pages ON pages.title = r10.title)
+SELECT ranked.ns, CASE WHEN ranked.ns = 0 THEN '' ELSE names.namespace END AS namespace,
+       CAST(position AS INTEGER) AS position, title, rank
+FROM ranked LEFT JOIN names ON names.ns = ranked.ns WHERE position <= 10"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -421,4 +438,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_latest_edits": STREAM_LATEST_EDITS_SQL,
         "stream_edits_per_hour": STREAM_EDITS_PER_HOUR_SQL,
         "stream_edit_links": STREAM_EDIT_LINKS_SQL,
+        "top_pages_by_namespace": TOP_PAGES_BY_NAMESPACE_SQL,
     }

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import rank as engine
-from linkrank.operators.order import sort_ranks, top_ranked
+from pyspark.sql import functions as F
+
+from linkrank.functions.wiki import title_of
+from linkrank.operators.order import sort_ranks, top_ranked, top_ranked_per_group
 from linkrank.plans.pipeline import run_rank_job
 from linkrank.session import job_folder
 from linkrank.sources.tables import dump_lines
@@ -51,3 +54,45 @@ def rank_with_damping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title, rank) after ten rounds with damping factor 0.6."""
     return sort_ranks(_ranked(spark, tables_dir, damping=ALTERNATIVE_DAMPING))
 
+
+
+# Pages listed per namespace by top_pages_by_namespace.
+PAGES_PER_NAMESPACE = 10
+
+
+def top_pages_by_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ns, namespace, position, title, rank): the ten best pages of every namespace.
+
+    A page's namespace number comes from the ``<ns>`` tag on its own line (the
+    smallest one if its lines disagree; null when it has none).  The
+    namespace name is the most common title prefix before ':' among the
+    namespace's pages, and empty for the main namespace 0.
+    """
+    dump = dump_lines(spark, tables_dir)
+    line = F.coalesce(F.col("line"), F.lit(""))
+    number = F.nullif(F.regexp_extract(line, r"<ns>(-?[0-9]+)</ns>", 1), F.lit("")).cast("int")
+    pages = (
+        dump.select(title_of(line).alias("title"), number.alias("ns"))
+        .where(F.col("title").isNotNull())
+        .groupBy("title")
+        .agg(F.min("ns").alias("ns"))
+    )
+    prefix = F.regexp_extract("title", r"^([^:]*):", 1)
+    names = (
+        pages.where(F.col("ns") != 0)
+        .select("ns", prefix.alias("prefix"))
+        .where(F.col("prefix") != "")
+        .groupBy("ns", "prefix")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("ns")
+        .agg(F.max_by("prefix", F.struct("n", F.col("prefix"))).alias("namespace"))
+    )
+    ranked = engine.dump_page_ranks(dump).join(pages, "title")
+    best = top_ranked_per_group(ranked, "ns", PAGES_PER_NAMESPACE)
+    return best.join(names, "ns", "left").select(
+        "ns",
+        F.when(F.col("ns") == 0, F.lit("")).otherwise(F.col("namespace")).alias("namespace"),
+        "position",
+        "title",
+        "rank",
+    )

@@ -25,6 +25,7 @@ QUERIES = {
     "rank_dump_first_file": ranking.rank_dump_first_file,
     "rank_with_damping": ranking.rank_with_damping,
     "rank_trajectory": ranking.rank_trajectory,
+    "top_pages_by_namespace": ranking.top_pages_by_namespace,
     "wanted_pages": graph.wanted_pages,
     "dangling_pages": graph.dangling_pages,
     "orphan_pages": graph.orphan_pages,
