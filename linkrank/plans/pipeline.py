@@ -103,8 +103,7 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
         final = graph.titled(spark.read.parquet(f"{rounds_dir}/round={rounds}"))
     else:
         final = seeded.select("title", "rank").dropDuplicates(["title"])
-    ranking_path = f"{folder}/ranking"
-    if not committed(spark, ranking_path):
-        write_ranking(final, ranking_path)
+    # Always rewritten: a run resumed with more rounds must not keep the old text.
+    write_ranking(final, f"{folder}/ranking")
     graph.release()
     return final.orderBy(*rank_order())

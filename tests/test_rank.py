@@ -186,3 +186,24 @@ def test_stream_refresh_ends_at_the_batch_ranking(spark, tiny_tables):
 
     streamed = stream_rank_refresh(spark, tiny_tables).select("title", "rank")
     assert_same_rows(streamed.collect(), rank_after_edits(spark, tiny_tables).collect())
+
+
+def test_pipeline_resumes_from_the_last_written_round(spark, tiny_tables):
+    import glob
+    import os
+
+    from linkrank.session import local_path
+
+    dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
+    stopped = job_folder(spark, "t-stopped")
+    run_rank_job(spark, dump, stopped, rounds=4)
+    resumed = run_rank_job(spark, dump, stopped, rounds=10).collect()
+    fresh = run_rank_job(spark, dump, job_folder(spark, "t-fresh"), rounds=10).collect()
+    assert_same_rows(resumed, fresh, rel=1e-12)
+    rounds_left = {int(name.split("=")[1]) for name in
+                   os.listdir(os.path.join(local_path(stopped), "rounds"))}
+    # Round 4 came from the earlier run and stays; this run keeps only its last.
+    assert rounds_left == {4, 10}
+    text = "".join(open(f, encoding="utf-8").read() for f in
+                   sorted(glob.glob(os.path.join(local_path(stopped), "ranking", "part-*"))))
+    assert [line.split("\t")[0] for line in text.splitlines()] == [r.title for r in fresh]
