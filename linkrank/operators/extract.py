@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.wiki import base_name, links_of, raw_links, title_of
+from linkrank.functions.wiki import base_name, clean_link_list, links_of, raw_links, title_of
 
 
 def _line():
@@ -48,6 +48,12 @@ def extract_links(lines: DataFrame) -> DataFrame:
     return extract_titles(lines).withColumn("raw_links", raw_links(_line()))
 
 
+def clean_links(raw: DataFrame) -> DataFrame:
+    """Records with raw link bodies (title, raw_links) to (title, links):
+    every body trimmed of U+0000-U+0020 and blank ones dropped."""
+    return raw.withColumn("links", clean_link_list("raw_links")).drop("raw_links")
+
+
 def records(lines: DataFrame, *keep: str) -> DataFrame:
     """(title, links) per titled line, links trimmed and without blanks.
 

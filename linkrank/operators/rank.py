@@ -343,3 +343,25 @@ def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
                 break
     graph.edges.unpersist()
     return graph.titled(previous).withColumn("rounds", F.lit(k).cast("int"))
+
+
+def init_ranks(recs: DataFrame, n: int) -> DataFrame:
+    """(title, rank, links): every record seeded with rank 1/n (0 when n is 0)."""
+    seed = 1.0 / n if n else 0.0
+    return recs.select("title", F.lit(seed).alias("rank"), "links")
+
+
+def pagerank(graph: DataFrame, iterations: int = DEFAULT_ROUNDS,
+             damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """(title, rank, links) after ``iterations`` rounds from stored ranks.
+
+    ``graph`` holds one row per page with its current rank and links (null
+    links count as none).  The links come back unchanged.
+    """
+    state = graph.select(
+        "title", "rank", F.coalesce("links", F.array().cast("array<string>")).alias("links")
+    )
+    prepared = RankGraph.from_records(state.select("title", "links"))
+    result = run_rounds(prepared, prepared.ranks_of(state), iterations, damping)
+    prepared.edges.unpersist()
+    return prepared.titled(result).join(state.select("title", "links"), "title")

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.extract import line_counts, lines_with_file_name, records
 from linkrank.operators.order import rank_order
-from linkrank.operators.rank import DEFAULT_DAMPING, DEFAULT_ROUNDS, RankGraph, fixed_plan
+from linkrank.operators.rank import (
+    DEFAULT_DAMPING,
+    DEFAULT_ROUNDS,
+    RankGraph,
+    fixed_plan,
+    init_ranks,
+)
 from linkrank.session import committed, remove_own
 from linkrank.sources.ranking import write_ranking
 
@@ -46,13 +52,16 @@ def corpus_n(counts: DataFrame, n_mode: str = "lines") -> int:
     return int(value or 0)
 
 
+def link_graph(dump: DataFrame, n_mode: str = "lines") -> DataFrame:
+    """(title, rank = 1/N, links) per titled line, with N by ``n_mode``."""
+    return init_ranks(records(dump), corpus_n(line_counts(lines_with_file_name(dump)), n_mode))
+
+
 def seed_graph(spark: SparkSession, dump: DataFrame, n: int, folder: str) -> DataFrame:
     """Write (title, rank = 1/N, links) per titled line to ``folder/seeded_graph`` once."""
     path = f"{folder}/seeded_graph"
     if not committed(spark, path):
-        seed = 1.0 / n if n else 0.0
-        (records(dump).select("title", F.lit(seed).alias("rank"), "links")
-         .write.mode("overwrite").parquet(path))
+        init_ranks(records(dump), n).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
