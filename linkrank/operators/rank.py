@@ -30,6 +30,7 @@ partitioning too, so a round shuffles only the partial sums.
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
@@ -89,32 +90,46 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# A source is salted only when its fan-out exceeds this many edges as well as
+# an average partition's share of all edges.
+MIN_HEAVY_FANOUT = 100_000
+
+
 @dataclass
 class RankGraph:
     """A link graph prepared for rank rounds.
 
-    vertices: (id, title, out_degree), hash-partitioned by id.
-    edges: (src_id, dst_id, weight, first_weight), hash-partitioned by src_id.
+    vertices: (id, title, out_degree, salts), hash-partitioned by id.
+    edges: (src_id, dst_id, weight, first_weight, salt), hash-partitioned by
+      src_id, or by (src_id, salt) when some source is heavy.
       weight = occurrences of the pair / out-degree of src (rounds 2 and up);
       first_weight = SUM over src's records of occurrences / record degree
       (round 1, before repeated titles are merged).
     Only edges to existing pages are kept; shares to other targets vanish.
+
+    A heavy source, one whose distinct targets exceed an average partition's
+    share of all edges, has its edges spread over ``salts`` buckets by target
+    and its rank copied once per bucket, so no task holds a hot page's whole
+    fan-out.  ``heavy`` lists those sources (id, salts); there are at most as
+    many as partitions, since each holds more than 1/partitions of all edges.
     """
 
     vertices: DataFrame
     edges: DataFrame
     partitions: int
+    heavy: DataFrame | None = None
 
     @classmethod
     def from_records(cls, recs: DataFrame, partitions: int | None = None,
-                     cut: Cut = checkpointed) -> "RankGraph":
+                     cut: Cut = checkpointed, heavy_fanout: int | None = None) -> "RankGraph":
         """Build the graph from records (title, links); titles may repeat."""
-        graph, _ = cls._build(recs.select("title", "links"), partitions, cut)
+        graph, _ = cls._build(recs.select("title", "links"), partitions, cut, heavy_fanout)
         return graph
 
     @classmethod
     def from_dump(cls, dump: DataFrame, partitions: int | None = None,
-                  cut: Cut = checkpointed) -> tuple["RankGraph", int]:
+                  cut: Cut = checkpointed,
+                  heavy_fanout: int | None = None) -> tuple["RankGraph", int]:
         """Build the graph straight from dump lines; also returns N.
 
         Untitled non-empty lines keep one row with a null title, so N (the
@@ -129,11 +144,11 @@ class RankGraph:
             F.when(F.col("title").isNull(), F.array().cast("array<string>"))
             .otherwise(F.col("links")).alias("links"),
         )
-        return cls._build(rows, partitions, cut)
+        return cls._build(rows, partitions, cut, heavy_fanout)
 
     @classmethod
-    def _build(cls, rows: DataFrame, partitions: int | None,
-               cut: Cut) -> tuple["RankGraph", int]:
+    def _build(cls, rows: DataFrame, partitions: int | None, cut: Cut,
+               heavy_fanout: int | None) -> tuple["RankGraph", int]:
         parts = _partitions(rows, partitions)
         occurrences = rows.select(
             F.col("title").alias("src"),
@@ -148,29 +163,44 @@ class RankGraph:
             F.sum((F.coalesce(F.col("pos"), F.lit(0)) == 0).cast("long")).alias("lines"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         cached = pairs
-        n = int(cached.agg(F.sum("lines")).first()[0] or 0)
+        totals = cached.agg(
+            F.sum("lines").alias("n"),
+            F.count_if(F.col("src").isNotNull() & F.col("dst").isNotNull()).alias("pairs"),
+        ).first()
+        n = int(totals["n"] or 0)
+        if heavy_fanout is None:
+            heavy_fanout = max(MIN_HEAVY_FANOUT, math.ceil((totals["pairs"] or 0) / parts))
         pairs = cached.where(F.col("src").isNotNull())
+        fanout = F.count("dst")
         # Ids are fixed once the checkpoint is written; a recomputation of the
         # id assignment is never read.
         titled = cut(
             pairs.groupBy("src")
-            .agg(F.sum("n").alias("out_degree"))
+            .agg(
+                F.sum("n").alias("out_degree"),
+                F.when(fanout > heavy_fanout,
+                       F.least(F.lit(parts), F.ceil(fanout / F.lit(heavy_fanout))))
+                .otherwise(F.lit(1)).cast("int").alias("salts"),
+            )
             .select(
                 F.monotonically_increasing_id().alias("id"),
                 F.col("src").alias("title"),
                 "out_degree",
+                "salts",
             )
         )
         edges = cut(
             pairs.where(F.col("dst").isNotNull())
             .join(titled.select(F.col("title").alias("src"), F.col("id").alias("src_id"),
-                                "out_degree"), "src")
+                                "out_degree", "salts"), "src")
             .join(titled.select(F.col("title").alias("dst"), F.col("id").alias("dst_id")), "dst")
             .select(
                 "src_id",
                 "dst_id",
                 (F.col("n") / F.col("out_degree")).alias("weight"),
                 F.col("w1").alias("first_weight"),
+                F.when(F.col("salts") > 1, F.pmod(F.xxhash64("dst_id"), F.col("salts")))
+                .otherwise(F.lit(0)).cast("int").alias("salt"),
             )
         )
         cached.unpersist()
@@ -187,8 +217,13 @@ class RankGraph:
         """
         parts = _partitions(edges, partitions)
         v = vertices.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
-        e = edges.repartition(parts, "src_id").persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(v, e, parts)
+        heavy = vertices.where(F.col("salts") > 1).select("id", "salts")
+        if heavy.limit(1).count():
+            e = edges.repartition(parts, "src_id", "salt")
+            heavy = heavy.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            e, heavy = edges.repartition(parts, "src_id"), None
+        return cls(v, e.persist(StorageLevel.MEMORY_AND_DISK), parts, heavy)
 
     def save(self, folder: str) -> None:
         self.vertices.write.mode("overwrite").parquet(f"{folder}/vertices")
@@ -197,6 +232,8 @@ class RankGraph:
     def release(self) -> None:
         self.vertices.unpersist()
         self.edges.unpersist()
+        if self.heavy is not None:
+            self.heavy.unpersist()
 
     # -- rounds -------------------------------------------------------------
 
@@ -223,8 +260,18 @@ class RankGraph:
         """One round from per-vertex ranks (id, rank)."""
         # The ranks are the hash-join build side; the edges stream through in
         # place and are never sorted or moved.
-        build = ranks.withColumnRenamed("id", "src_id").hint("shuffle_hash")
-        shares = self.edges.join(build, "src_id").select(
+        if self.heavy is None:
+            build, keys = ranks.withColumnRenamed("id", "src_id"), ["src_id"]
+        else:
+            # One copy of a heavy source's rank per salt bucket of its edges.
+            copies = F.coalesce(F.col("salts"), F.lit(1))
+            build = ranks.join(F.broadcast(self.heavy), "id", "left").select(
+                F.col("id").alias("src_id"),
+                F.explode(F.sequence(F.lit(0), copies - 1)).alias("salt"),
+                "rank",
+            )
+            keys = ["src_id", "salt"]
+        shares = self.edges.join(build.hint("shuffle_hash"), keys).select(
             "dst_id", (F.col("rank") * F.col("weight")).alias("share")
         )
         mass = shares.groupBy("dst_id").agg(F.sum("share").alias("mass"))

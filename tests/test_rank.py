@@ -207,3 +207,17 @@ def test_pipeline_resumes_from_the_last_written_round(spark, tiny_tables):
     text = "".join(open(f, encoding="utf-8").read() for f in
                    sorted(glob.glob(os.path.join(local_path(stopped), "ranking", "part-*"))))
     assert [line.split("\t")[0] for line in text.splitlines()] == [r.title for r in fresh]
+
+
+def test_salted_heavy_sources_rank_the_same(spark, tiny_tables):
+    """Forcing every page with more than two targets to be salted changes nothing."""
+    dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
+    plain, n = RankGraph.from_dump(dump)
+    salted, _ = RankGraph.from_dump(dump, heavy_fanout=2)
+    assert plain.heavy is None and salted.heavy is not None
+    assert salted.heavy.count() > 0
+
+    def ten_rounds(graph):
+        return graph.titled(run_rounds(graph, graph.seed_round(n), 9, first_round=2)).collect()
+
+    assert_same_rows(ten_rounds(salted), ten_rounds(plain), rel=1e-12)
