@@ -355,7 +355,7 @@ STREAM_LATEST_EDITS_SQL = LATEST_PAGE_EDITS_SQL.replace(
 
 # On-time edits per hour of edit time.
 STREAM_EDITS_PER_HOUR_SQL = f"""
-SELECT time_bucket(INTERVAL 1 HOUR, edited_at) AS window_start, count(*) AS edits,
+SELECT to_timestamp(floor(epoch(edited_at) / 3600) * 3600) AS window_start, count(*) AS edits,
        count(*) FILTER (WHERE deleted) AS deletions, count(DISTINCT title) AS pages
 FROM {_ON_TIME} GROUP BY 1"""
 
