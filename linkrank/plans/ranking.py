@@ -8,7 +8,7 @@ from linkrank.operators import rank as engine
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import title_of
-from linkrank.operators.order import sort_ranks, top_ranked, top_ranked_per_group
+from linkrank.operators.order import top_ranked, top_ranked_per_group
 from linkrank.plans.pipeline import run_rank_job
 from linkrank.session import job_folder
 from linkrank.sources.tables import dump_lines
@@ -52,7 +52,7 @@ def rank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_with_damping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title, rank) after ten rounds with damping factor 0.6."""
-    return sort_ranks(_ranked(spark, tables_dir, damping=ALTERNATIVE_DAMPING))
+    return _ranked(spark, tables_dir, damping=ALTERNATIVE_DAMPING)
 
 
 
