@@ -7,6 +7,7 @@ from conftest import dump_frame
 from linkrank.operators.extract import extract_links, records, untitled_lines
 
 # Each case: input line, expected title (None: not a record), expected links.
+# The lines are made up for the test, some deliberately malformed.
 CASES = [
     ("<title>A</title>[[B]] [[B]] [[A]]", "A", ["B", "B", "A"]),
     ("<title>A</title>[[ B ]] [[\tC\t]] [[]] [[  ]]", "A", ["B", "C"]),

@@ -12,6 +12,7 @@ from linkrank.sources.dump import read_dump
 
 def test_reads_globs_folders_and_compressed_files(spark):
     root = local_path(job_folder(spark, "test-files"))
+    # Small dump files made up for the test.
     files = {
         "dumps/x/a.xml.bz2": ["<title>A</title>[[B]]", "", "  "],
         "dumps/y/b.xml.gz": ["<title>B</title>"],

@@ -31,6 +31,7 @@ def close(got, want, tol=1e-9):
         assert abs(got[k] - v) < tol, (k, got[k], v)
 
 
+# Hand-written dumps, made up for the test; expected ranks are exact fractions.
 PLAIN = ["<title>A</title><text>[[B]] [[C]]</text>", "<title>B</title><text>[[C]]</text>",
          "<title>C</title><text>[[A]]</text>", "<title>D</title><text>[[C]]</text>"]
 
