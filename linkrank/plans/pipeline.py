@@ -26,6 +26,7 @@ from linkrank.operators.rank import (
     DEFAULT_DAMPING,
     DEFAULT_ROUNDS,
     RankGraph,
+    checkpointed,
     fixed_plan,
     init_ranks,
 )
@@ -98,18 +99,27 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
     rounds_dir = f"{folder}/rounds"
     done = _last_round(spark, rounds_dir, rounds)
     written_here: set[int] = set()
+    latest = None
     with fixed_plan(spark):
         for k in range(done + 1, rounds + 1):
             if k == 1:
                 ranks = graph.seed_round(n, damping)
             else:
-                ranks = graph.step(spark.read.parquet(f"{rounds_dir}/round={k - 1}"), damping)
-            ranks.write.mode("overwrite").parquet(f"{rounds_dir}/round={k}")
+                previous = latest
+                if previous is None:
+                    previous = spark.read.parquet(f"{rounds_dir}/round={k - 1}")
+                ranks = graph.step(previous, damping)
+            # The checkpoint cuts lineage and keeps the hash partitioning for the
+            # next round; the Parquet copy is the state a restarted run reads.
+            latest = checkpointed(ranks)
+            latest.write.mode("overwrite").parquet(f"{rounds_dir}/round={k}")
             written_here.add(k)
             if k - 1 in written_here:
                 remove_own(spark, f"{rounds_dir}/round={k - 1}")
     if rounds > 0:
-        final = graph.titled(spark.read.parquet(f"{rounds_dir}/round={rounds}"))
+        if latest is None:
+            latest = spark.read.parquet(f"{rounds_dir}/round={rounds}")
+        final = graph.titled(latest)
     else:
         final = seeded.select("title", "rank").dropDuplicates(["title"])
     # Always rewritten: a run resumed with more rounds must not keep the old text.
