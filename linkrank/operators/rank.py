@@ -149,6 +149,17 @@ class RankGraph:
     @classmethod
     def _build(cls, rows: DataFrame, partitions: int | None, cut: Cut,
                heavy_fanout: int | None) -> tuple["RankGraph", int]:
+        vertices, edges, n = cls.tables(rows, partitions, cut, heavy_fanout)
+        return cls.from_saved(vertices, edges, partitions), n
+
+    @classmethod
+    def tables(cls, rows: DataFrame, partitions: int | None = None, cut: Cut = checkpointed,
+               heavy_fanout: int | None = None) -> tuple[DataFrame, DataFrame, int]:
+        """Materialise (vertices, edges) from rows (title, links) and count N.
+
+        Rows with a null title are untitled lines: they count towards N only.
+        ``cut`` materialises each table (a checkpoint, or a written table).
+        """
         parts = _partitions(rows, partitions)
         occurrences = rows.select(
             F.col("title").alias("src"),
@@ -204,7 +215,7 @@ class RankGraph:
             )
         )
         cached.unpersist()
-        return cls.from_saved(titled, edges, parts), n
+        return titled, edges, n
 
     @classmethod
     def from_saved(cls, vertices: DataFrame, edges: DataFrame,

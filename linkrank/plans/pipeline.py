@@ -78,7 +78,7 @@ def prepared_graph(spark: SparkSession, seeded: DataFrame, folder: str) -> RankG
             frame.write.mode("overwrite").parquet(target)
             return spark.read.parquet(target)
 
-        RankGraph.from_records(seeded.select("title", "links"), cut=write).release()
+        RankGraph.tables(seeded.select("title", "links"), cut=write)
     return RankGraph.from_saved(spark.read.parquet(vertices), spark.read.parquet(edges))
 
 
