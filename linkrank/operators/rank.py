@@ -25,7 +25,9 @@ sums.  Edges and vertex ids are cached after their checkpoint because a cached
 relation keeps reporting its hash partitioning to the planner.  Each round's
 ranks are checkpointed (lineage cut in the shared folder).  Rounds run with a
 fixed plan (see ``fixed_plan``), under which the checkpointed ranks keep their
-partitioning too, so a round shuffles only the partial sums.
+partitioning too, so a round shuffles only the partial sums.  A source whose
+fan-out would overload one task is salted: its edges are spread over several
+buckets and its rank is copied to each (see ``RankGraph``).
 """
 
 from __future__ import annotations
