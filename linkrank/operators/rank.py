@@ -238,10 +238,6 @@ class RankGraph:
             e, heavy = edges.repartition(parts, "src_id"), None
         return cls(v, e.persist(StorageLevel.MEMORY_AND_DISK), parts, heavy)
 
-    def save(self, folder: str) -> None:
-        self.vertices.write.mode("overwrite").parquet(f"{folder}/vertices")
-        self.edges.write.mode("overwrite").parquet(f"{folder}/edges")
-
     def release(self) -> None:
         self.vertices.unpersist()
         self.edges.unpersist()

@@ -63,7 +63,3 @@ def saved_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
         "title", "rank", F.coalesce("links", F.array().cast("array<string>")).alias("links")
     )
 
-
-def count_non_empty(lines: DataFrame) -> int:
-    """N: the number of rows whose line is not the empty string."""
-    return lines.where(F.coalesce(F.col("line"), F.lit("")) != "").count()
