@@ -19,7 +19,7 @@ WHERE regexp_matches(line, '<title>(.+?)</title>')
 """
 
 
-def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15",
+def rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15",
                      lines: str = "dump_lines", n_sql: str | None = None,
                      prefix: str = "") -> str:
     """Unrolled rounds as a chain of CTEs ending in r{rounds}.
@@ -46,7 +46,7 @@ def _rank_rounds_sql(rounds: int, damping: str = "0.85", base: str = "0.15",
     return "WITH " + prefix + ",\n".join(parts) + "\n"
 
 
-def _saved_rounds_sql(first: int, last: int) -> str:
+def saved_rounds_sql(first: int, last: int) -> str:
     """Rounds ``first``..``last`` over saved_graph, starting from its stored ranks."""
     parts = [
         "g AS (SELECT title, rank, coalesce(links, []) AS links FROM saved_graph)",
@@ -65,7 +65,7 @@ def _saved_rounds_sql(first: int, last: int) -> str:
 
 
 # Every page's rank after ten rounds: (title, rank).
-PAGE_RANKS_SQL = _rank_rounds_sql(10) + "SELECT title, rank FROM r10"
+PAGE_RANKS_SQL = rank_rounds_sql(10) + "SELECT title, rank FROM r10"
 
 
 def _with_records(select: str) -> str:
@@ -73,14 +73,14 @@ def _with_records(select: str) -> str:
 
 
 # Every page's rank after ten rounds with damping 0.6 (base 0.4).
-RANK_WITH_DAMPING_SQL = _rank_rounds_sql(10, "0.6", "0.4") + "SELECT title, rank FROM r10"
+RANK_WITH_DAMPING_SQL = rank_rounds_sql(10, "0.6", "0.4") + "SELECT title, rank FROM r10"
 
 # The whole ranking, highest first.
 RANK_DUMP_SQL = PAGE_RANKS_SQL + " ORDER BY rank DESC, title"
 
 # The hundred best pages after ten rounds, with positions.
 TOP_RANKED_PAGES_SQL = (
-    _rank_rounds_sql(10)
+    rank_rounds_sql(10)
     + "SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS position, "
     "title, rank FROM r10 ORDER BY rank DESC, title LIMIT 100"
 )
@@ -312,16 +312,16 @@ FROM (SELECT title, list_sort(flatten(list(links))) AS links FROM recs GROUP BY
 LEFT JOIN m ON m.dst = t.title"""
 
 # Saved graph continued to round 10, by rank.
-RESUME_RANKING_SQL = _saved_rounds_sql(5, 10) + "SELECT title, rank FROM r10 ORDER BY rank DESC, title"
+RESUME_RANKING_SQL = saved_rounds_sql(5, 10) + "SELECT title, rank FROM r10 ORDER BY rank DESC, title"
 
 # Saved graph after ten more rounds, with its links.
-RANK_SAVED_GRAPH_SQL = _saved_rounds_sql(1, 10) + "SELECT title, r10.rank, g.links FROM r10 JOIN g USING (title)"
+RANK_SAVED_GRAPH_SQL = saved_rounds_sql(1, 10) + "SELECT title, r10.rank, g.links FROM r10 JOIN g USING (title)"
 
 # The saved graph read back.
 SAVE_GRAPH_STATE_SQL = "SELECT title, rank, coalesce(links, []) AS links FROM saved_graph"
 
 # Ranks after each of ten rounds.
-RANK_TRAJECTORY_SQL = _rank_rounds_sql(10) + "SELECT v.title, [" + ", ".join(
+RANK_TRAJECTORY_SQL = rank_rounds_sql(10) + "SELECT v.title, [" + ", ".join(
     f"r{k}.rank" for k in range(1, 11)) + "] AS ranks FROM v " + " ".join(
     f"JOIN r{k} ON r{k}.title = v.title" for k in range(1, 11))
 
@@ -329,7 +329,7 @@ RANK_TRAJECTORY_SQL = _rank_rounds_sql(10) + "SELECT v.title, [" + ", ".join(
 _FIRST_FILE_N = ("(SELECT count(*) FROM dump_lines WHERE line <> '' AND "
                  "regexp_extract(file_path, '([^/]*)$', 1) = (SELECT min(regexp_extract(file_path, "
                  "'([^/]*)$', 1)) FROM dump_lines WHERE line <> ''))")
-RANK_DUMP_FIRST_FILE_SQL = (_rank_rounds_sql(10, n_sql=_FIRST_FILE_N)
+RANK_DUMP_FIRST_FILE_SQL = (rank_rounds_sql(10, n_sql=_FIRST_FILE_N)
                             + "SELECT title, rank FROM r10 ORDER BY rank DESC, title")
 
 # The dump with the edit feed applied.
@@ -341,7 +341,7 @@ UNION ALL
 SELECT line, true AS from_edit FROM latest WHERE NOT deleted"""
 
 # Ranking after the edit feed is applied.
-RANK_AFTER_EDITS_SQL = _rank_rounds_sql(
+RANK_AFTER_EDITS_SQL = rank_rounds_sql(
     10, lines="applied", prefix=f"applied AS MATERIALIZED ({APPLY_PAGE_EDITS_SQL}),\n"
 ) + "SELECT title, rank FROM r10"
 
@@ -368,7 +368,7 @@ SELECT edit_id, src, links[i] AS dst, i::INTEGER AS position FROM (
 
 
 # The ten best pages of every namespace (number from the page's <ns> tag).
-TOP_PAGES_BY_NAMESPACE_SQL = _rank_rounds_sql(10) + f""",
+TOP_PAGES_BY_NAMESPACE_SQL = rank_rounds_sql(10) + f""",
 pages AS (SELECT {_TITLE} AS title,
                  min(CAST(nullif(regexp_extract(line, '<ns>(-?[0-9]+)</ns>', 1), '') AS INTEGER)) AS ns
           FROM dump_lines WHERE {_HAS_TITLE} GROUP BY 1),
