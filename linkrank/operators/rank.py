@@ -86,10 +86,21 @@ def fixed_plan(spark) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+# Bytes of one cached edge row (two ids, two weights, a salt) and the share of
+# the edge table one rank-round task should hold.
+EDGE_ROW_BYTES = 36
+EDGE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def _partitions(df: DataFrame, partitions: int | None, edges: int | None = None) -> int:
+    """Partitions of the rank loop: as asked, else the shuffle setting, raised so
+    that each partition holds about EDGE_PARTITION_BYTES of edges."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if edges is None:
+        return configured
+    return max(configured, math.ceil(edges * EDGE_ROW_BYTES / EDGE_PARTITION_BYTES))
 
 
 # A source is salted only when its fan-out exceeds this many edges as well as
@@ -151,8 +162,8 @@ class RankGraph:
     @classmethod
     def _build(cls, rows: DataFrame, partitions: int | None, cut: Cut,
                heavy_fanout: int | None) -> tuple["RankGraph", int]:
-        vertices, edges, n = cls.tables(rows, partitions, cut, heavy_fanout)
-        return cls.from_saved(vertices, edges, partitions), n
+        vertices, edges, n, parts = cls._tables(rows, partitions, cut, heavy_fanout)
+        return cls.from_saved(vertices, edges, parts), n
 
     @classmethod
     def tables(cls, rows: DataFrame, partitions: int | None = None, cut: Cut = checkpointed,
@@ -162,7 +173,12 @@ class RankGraph:
         Rows with a null title are untitled lines: they count towards N only.
         ``cut`` materialises each table (a checkpoint, or a written table).
         """
-        parts = _partitions(rows, partitions)
+        vertices, edges, n, _ = cls._tables(rows, partitions, cut, heavy_fanout)
+        return vertices, edges, n
+
+    @classmethod
+    def _tables(cls, rows: DataFrame, partitions: int | None, cut: Cut,
+                heavy_fanout: int | None) -> tuple[DataFrame, DataFrame, int, int]:
         occurrences = rows.select(
             F.col("title").alias("src"),
             F.size("links").alias("deg"),
@@ -181,6 +197,7 @@ class RankGraph:
             F.count_if(F.col("src").isNotNull() & F.col("dst").isNotNull()).alias("pairs"),
         ).first()
         n = int(totals["n"] or 0)
+        parts = _partitions(rows, partitions, totals["pairs"] or 0)
         if heavy_fanout is None:
             heavy_fanout = max(MIN_HEAVY_FANOUT, math.ceil((totals["pairs"] or 0) / parts))
         pairs = cached.where(F.col("src").isNotNull())
@@ -217,7 +234,7 @@ class RankGraph:
             )
         )
         cached.unpersist()
-        return titled, edges, n
+        return titled, edges, n, parts
 
     @classmethod
     def from_saved(cls, vertices: DataFrame, edges: DataFrame,
@@ -228,7 +245,8 @@ class RankGraph:
         checkpoint or a file scan does not), so every round joins against the
         edges in place and only the ranks move.
         """
-        parts = _partitions(edges, partitions)
+        # Counting a Parquet table reads only its footers.
+        parts = _partitions(edges, partitions, None if partitions else edges.count())
         v = vertices.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
         heavy = vertices.where(F.col("salts") > 1).select("id", "salts")
         if heavy.limit(1).count():

@@ -79,3 +79,13 @@ def test_clean_links_operator(spark):
     raw = extract_links(dump_frame(spark, ["<title>A</title>[[ B ]] [[]] [[\tC]]"]))
     assert [list(r.links) for r in clean_links(raw.select("title", "raw_links")).collect()] == [
         ["B", "C"]]
+
+
+def test_rank_loop_partitions_grow_with_the_edges(spark):
+    from linkrank.operators.rank import _partitions
+
+    frame = spark.range(1)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _partitions(frame, None, 1000) == configured
+    assert _partitions(frame, None, 10**10) == 2683  # 10^10 edges of 36 bytes in 128 MiB parts
+    assert _partitions(frame, 5, 10**10) == 5
