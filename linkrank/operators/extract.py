@@ -33,6 +33,20 @@ def lines_with_file_name(dump: DataFrame) -> DataFrame:
     return dump.select(name.alias("file_name"), _line().alias("line"))
 
 
+def parsed_lines(dump: DataFrame) -> DataFrame:
+    """(file_name, title, links) for every non-empty line, parsed once.
+
+    Untitled lines keep a row (null title, no links): they count towards N.
+    """
+    title = title_of(_line())
+    return lines_with_file_name(dump).where(_line() != "").select(
+        "file_name",
+        title.alias("title"),
+        F.when(title.isNull(), F.array().cast("array<string>")).otherwise(links_of(_line()))
+        .alias("links"),
+    )
+
+
 def non_empty_lines(lines: DataFrame) -> DataFrame:
     """Drop zero-length lines; lines of white space stay."""
     return lines.where(_line() != "")

@@ -2,8 +2,11 @@
 
 Stages, each writing its result under the job folder before the next starts:
 
-1. ``line_counts``: non-empty lines per file base name; N is their sum, or
-   under the first-file rule the count of the smallest base name.
+0. ``lines``: every non-empty line parsed once into (file_name, title, links);
+   this is the only pass over the raw text.
+1. ``line_counts``: non-empty lines per file base name, from the file_name
+   column of ``lines``; N is their sum, or under the first-file rule the count
+   of the smallest base name.
 2. ``seeded_graph``: (title, rank = 1/N, links) per titled line.
 3. ``graph``: vertex ids and the weighted edge table of the rank rounds.
 4. ``rounds/round=K``: the ranks (id, rank) after round K.
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.extract import line_counts, lines_with_file_name, records
+from linkrank.operators.extract import line_counts, lines_with_file_name, parsed_lines, records
 from linkrank.operators.order import rank_order
 from linkrank.operators.rank import (
     DEFAULT_DAMPING,
@@ -53,16 +56,33 @@ def corpus_n(counts: DataFrame, n_mode: str = "lines") -> int:
     return int(value or 0)
 
 
+def parse_dump(spark: SparkSession, dump: DataFrame, folder: str) -> DataFrame:
+    """Write (file_name, title, links) of every non-empty line to ``folder/lines`` once."""
+    path = f"{folder}/lines"
+    if not committed(spark, path):
+        parsed_lines(dump).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def count_parsed_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Write (file_name, n_lines) from parsed lines (all non-empty) once; return it."""
+    path = f"{folder}/line_counts"
+    if not committed(spark, path):
+        (lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+         .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def link_graph(dump: DataFrame, n_mode: str = "lines") -> DataFrame:
     """(title, rank = 1/N, links) per titled line, with N by ``n_mode``."""
     return init_ranks(records(dump), corpus_n(line_counts(lines_with_file_name(dump)), n_mode))
 
 
-def seed_graph(spark: SparkSession, dump: DataFrame, n: int, folder: str) -> DataFrame:
-    """Write (title, rank = 1/N, links) per titled line to ``folder/seeded_graph`` once."""
+def seed_graph(spark: SparkSession, recs: DataFrame, n: int, folder: str) -> DataFrame:
+    """Write records (title, links) seeded with rank 1/N to ``folder/seeded_graph`` once."""
     path = f"{folder}/seeded_graph"
     if not committed(spark, path):
-        init_ranks(records(dump), n).write.mode("overwrite").parquet(path)
+        init_ranks(recs, n).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -93,8 +113,11 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
                  rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING,
                  n_mode: str = "lines") -> DataFrame:
     """Rank every page of a dump and write the ranking; returns (title, rank) in order."""
-    n = corpus_n(count_lines(spark, dump, folder), n_mode)
-    seeded = seed_graph(spark, dump, n, folder)
+    lines = parse_dump(spark, dump, folder)
+    n = corpus_n(count_parsed_lines(spark, lines.select("file_name"), folder), n_mode)
+    seeded = seed_graph(
+        spark, lines.where(F.col("title").isNotNull()).select("title", "links"), n, folder
+    )
     graph = prepared_graph(spark, seeded, folder)
     rounds_dir = f"{folder}/rounds"
     done = _last_round(spark, rounds_dir, rounds)
