@@ -222,3 +222,13 @@ def test_salted_heavy_sources_rank_the_same(spark, tiny_tables):
         return graph.titled(run_rounds(graph, graph.seed_round(n), 9, first_round=2)).collect()
 
     assert_same_rows(ten_rounds(salted), ten_rounds(plain), rel=1e-12)
+
+
+def test_partition_count_changes_nothing_but_rounding(spark, tiny_tables):
+    dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
+    results = []
+    for parts in (3, 11):
+        graph, n = RankGraph.from_dump(dump, partitions=parts)
+        ranks = run_rounds(graph, graph.seed_round(n), 9, first_round=2)
+        results.append(graph.titled(ranks).collect())
+    assert_same_rows(results[0], results[1], rel=1e-12)
