@@ -38,10 +38,13 @@ def spread(frame: DataFrame) -> DataFrame:
     scans as one task.  A large input already scans as many splits, so this
     leaves it alone and adds no shuffle.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    try:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return frame
+    return frame.repartition(cores) if splits < cores else frame
 
 
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
