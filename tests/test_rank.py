@@ -232,3 +232,20 @@ def test_partition_count_changes_nothing_but_rounding(spark, tiny_tables):
         ranks = run_rounds(graph, graph.seed_round(n), 9, first_round=2)
         results.append(graph.titled(ranks).collect())
     assert_same_rows(results[0], results[1], rel=1e-12)
+
+
+def test_a_round_shuffles_only_the_partial_sums(spark, tiny_tables, capsys):
+    from linkrank.operators.rank import checkpointed, fixed_plan
+
+    dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
+    graph, n = RankGraph.from_dump(dump)
+    with fixed_plan(spark):
+        ranks = checkpointed(graph.seed_round(n))
+        capsys.readouterr()
+        graph.step(ranks).explain()
+    plan = capsys.readouterr().out
+    # The cached tables' one-time repartitions are REPARTITION_BY_NUM; what the
+    # round itself adds to meet its joins and sums is marked ENSURE_REQUIREMENTS.
+    added = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert len(added) == 1 and "hashpartitioning(dst_id" in added[0], plan
+    assert "EvalPython" not in plan
