@@ -1,0 +1,47 @@
+"""Connected components of a graph too large for one machine.
+
+Alternating large-star and small-star steps (Kiveris et al., 2014) hang every
+node on the smallest node of its component in a logarithmic number of rounds.
+Nodes with very many links only meet minima and joins that Spark can split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.session import checkpoint_root
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a <> b").distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b); component is its smallest node.
+
+    Repeated links, links in both directions and links of a node to itself are
+    allowed; links with a null end are left out; no links give no rows.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    before = None
+    while (now := _fingerprint(edges)) != before:
+        before = now
+        edges = _small_star(_large_star(edges)).checkpoint()
+    roots = edges.select(F.col("b").alias("a"), "b").distinct()
+    return edges.unionByName(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
