@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import rans
-from linkrank.llm.shared import documents, stored
+from linkrank.llm.shared import cut_points, documents, part_of, stored
 from linkrank.llm.tokens import TOKEN_SCHEMA, document_ids, encoder, id_type, slabs, tokenizer_source
 from linkrank.session import job_folder
 
@@ -131,14 +131,6 @@ def read_blocks(data: bytes, table: rans.Table) -> Iterator[tuple[list, int, lis
         yield [None if x else int(d) for d, x in zip(doc_ids, null)], start, ids
 
 
-def cut_points(tokens: DataFrame, parts: int) -> list[int]:
-    """Document ids that cut the corpus into ranges of about equal row counts."""
-    if parts < 2:
-        return []
-    found = tokens.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts)
-    return sorted({int(x) for x in found})
-
-
 def write_token_files(docs: DataFrame, folder: str, source: str, end_id: int = END_ID,
                       file_tokens: int = FILE_TOKENS, block_tokens: int = BLOCK_TOKENS) -> None:
     """Write the ids of every document under ``folder``, in ascending order of doc_id.
@@ -153,9 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, source: str, end_id: int = E
     table = rans.Table.of_counts(token_counts(tokens, vocabulary))
     total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     cuts = cut_points(tokens, -(-total // file_tokens))
-    bounds = F.array(*[F.lit(c).cast("bigint") for c in cuts])
-    part = F.coalesce(F.size(F.filter(bounds, lambda c: c <= F.col("doc_id"))), F.lit(0)) if cuts else F.lit(0)
-    placed = tokens.withColumn("part", part)
+    placed = tokens.withColumn("part", part_of(cuts))
     sizes = dict(placed.groupBy("part").agg(F.sum("n_tokens")).collect())
     firsts = {p: sum(n for q, n in sizes.items() if q < p) for p in sizes}
     kind = id_type(vocabulary)

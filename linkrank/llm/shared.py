@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.session import job_folder
 from linkrank.sources.tables import read_table, spread
@@ -23,3 +24,19 @@ def stored(frame: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     folder = job_folder(spark, job)
     frame.write.option("compression", codec).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def cut_points(docs: DataFrame, parts: int) -> list[int]:
+    """Document ids that cut the corpus into ranges of about equal row counts."""
+    if parts < 2:
+        return []
+    found = docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts)
+    return sorted({int(x) for x in found})
+
+
+def part_of(cuts: list[int]) -> Column:
+    """The range, from 0, that a row's doc_id falls in; a null comes before all."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*[F.lit(c).cast("bigint") for c in cuts])
+    return F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda c: c <= F.col("doc_id"))))

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# ASCII characters other than letters; every byte of a longer character counts as a letter.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"): ord("Z") + 1] += 32
 
@@ -54,26 +57,35 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words in order, number of words per text)."""
+def word_hashes(texts: pa.Array, between: np.ndarray = SPACE, begin_bytes: int = 0) -> tuple[np.ndarray, ...]:
+    """(hashes of all words in order, number of words per text).
+
+    ``between`` tells which bytes separate words.  With ``begin_bytes``, a third array
+    holds the hashes of every word's first so many bytes.
+    """
+    empty = [np.zeros(0, np.uint64)] * bool(begin_bytes)
     data, offsets = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    solid = ~SPACE[data]
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), *empty
+    solid = ~between[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     starts = solid.copy()
     starts[1:] &= ~solid[:-1] | begins[1:-1]
     starts = np.flatnonzero(starts)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), *empty
     kept = data[solid]
     # Where each word begins among the bytes that belong to words.
     first = (np.cumsum(solid) - 1)[starts]
     lengths = np.diff(first, append=len(kept))
     place = np.arange(len(kept)) - np.repeat(first, lengths)
-    hashes = np.add.reduceat(BYTE_VALUES[kept] * powers(int(lengths.max()))[place], first)
-    return mix(hashes), np.diff(np.searchsorted(starts, offsets))
+    values = BYTE_VALUES[kept] * powers(int(lengths.max()))[place]
+    out = mix(np.add.reduceat(values, first)), np.diff(np.searchsorted(starts, offsets))
+    if begin_bytes:
+        values[place >= begin_bytes] = 0
+        out += (mix(np.add.reduceat(values, first) + np.uint64(begin_bytes)),)
+    return out
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
