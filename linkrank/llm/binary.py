@@ -76,8 +76,8 @@ def token_counts(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=vocabulary)
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
+            total += np.bincount(ids, minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 

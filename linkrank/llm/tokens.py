@@ -53,6 +53,9 @@ class WordEncoder:
         marks = [t for _, t in sorted(self.tokenizer.get_added_tokens_decoder().items())]
         self.mark = marks[-1].content if marks else None
         self.mark_id = self.tokenizer.token_to_id(self.mark) if marks else -1
+        # Where a comma or full stop after a letter is a word of its own anyway, cutting it off leaves fewer words.
+        both = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("ab, cd. Ef", "ab , cd . Ef")]
+        self.points_apart = both[0] == both[1]
         self._forget()
 
     def _forget(self) -> None:
@@ -93,6 +96,8 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids per text); null is empty."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if self.points_apart:
+            spaced = pc.replace_substring_regex(spaced, "([A-Za-z])([,.]) ", r"\1 \2 ")
         words = pc.split_pattern(spaced, " ")
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()
