@@ -45,6 +45,9 @@ PART_SHINGLES = 3_000_000
 
 OPEN, COUNTED, COUNTS = 0, 1, 2
 
+# Ids of 8 bytes that may be broadcast.
+BROADCAST_IDS = 4_000_000
+
 # Sets that may share a token before its class counts as frequent.
 RARE_SETS = 16
 
@@ -215,6 +218,10 @@ def candidates_sets(docs: DataFrame, keys: DataFrame, shingle_words: int, simila
     least = F.floor(F.col("n_shingles") * float(similarity) / EXTRA_PROBES)
     chosen = (keys.where("set_key <> 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
               .join(counts, "set_key").where(F.col("shared") > least).select("doc_id"))
+    chosen = stored(chosen, "chosen")
+    if chosen.count() <= BROADCAST_IDS:
+        # So few ids go to the texts; more of them meet the texts in a shuffle.
+        chosen = F.broadcast(chosen)
     return shingle_sets(docs.join(chosen, "doc_id", "left_semi"), shingle_words).dropDuplicates(["set_key"])
 
 
