@@ -25,7 +25,7 @@ from linkrank.sources.tables import read_table
 CATEGORIES = (("quality", 0), ("toxic", 1))
 
 # At most so many labelled documents train the models, those with the lowest hashes.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 
 FOLDS = 4
 FEATURES = 1_500
@@ -162,10 +162,11 @@ def train(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, training_ro
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
         rows, "doc_id bigint, features array<bigint>, " + ", ".join(f"{n} double" for n in names)).toArrow()
     found = found.sort_by("doc_id")
-    lists = found.column("features").combine_chunks()
-    counts = np.diff(lists.offsets.to_numpy())
+    lists, ids = found.column("features").combine_chunks(), found.column("doc_id").to_numpy()
     wanted = np.column_stack([found.column(n).to_numpy() for n in names])
-    return fit_chain(found.column("doc_id").to_numpy(), np.repeat(np.arange(len(counts)), counts),
+    del found
+    counts = np.diff(lists.offsets.to_numpy())
+    return fit_chain(ids, np.repeat(np.arange(len(counts), dtype=np.int32), counts),
                      lists.flatten().to_numpy().view(np.uint64), wanted)
 
 
