@@ -134,7 +134,7 @@ def encoded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                     pa.array([data[2 * a: 2 * b] for a, b in zip(ends, ends[1:])], pa.binary()),
                     pa.array(np.bincount(text, known, len(sizes)).astype(np.int64)),
                     pa.array(np.bincount(text, logs, len(sizes))), pa.array(np.bincount(text, own_log, len(sizes))),
-                    pa.array(np.bincount(text[grouped], lex.class_log[classes[grouped]], len(sizes))),
+                    pa.array(np.bincount(text[grouped], lex.class_log[classes[grouped]], len(sizes)).astype(float)),
                     pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64)))], names)
 
     names = ["doc_id", "held_out", "n_tokens", "symbols", "n_known", "known_log", "own_log", "class_log", "rare"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.shared import documents
 from linkrank.llm.tokens import slabs
-from linkrank.llm.words import NO_LETTER, word_hashes
+from linkrank.llm.words import NO_LETTER, mix, word_hashes
 from linkrank.sources.tables import read_table
 
 # The chain for the ``labels`` table: a category, and the label's value that means it applies.
@@ -125,7 +125,7 @@ def fit_chain(ids: np.ndarray, rows: np.ndarray, features: np.ndarray, wanted: n
     at = np.minimum(np.searchsorted(hashes, features), max(0, len(hashes) - 1))
     known = hashes[at] == features if len(hashes) else np.zeros(len(features), bool)
     rows, at = once(rows[known], at[known])
-    fold = ids % FOLDS
+    fold = mix(ids.astype(np.uint64)) % np.uint64(FOLDS)
     before, weights, thresholds = np.zeros((len(wanted), 0)), [], []
     for labels in wanted.T:
         unseen = np.zeros(len(labels))
