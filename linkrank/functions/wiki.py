@@ -22,15 +22,6 @@ LINK_PATTERN = r"\[\[(.*?)\]\]"
 # Spark's own trim() removes only spaces, so link cleaning trims these.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# A link body already trimmed: padding of U+0000-U+0020 is matched outside the
-# group.  The padding class leaves out line feed and carriage return, which
-# "." does not match either, so a body holding one matches neither pattern.
-# The match still ends at the first "]]", so the group is exactly the trimmed
-# body of LINK_PATTERN's match.
-TRIMMED_LINK_PATTERN = (
-    r"\[\[[\x00-\x09\x0B\x0C\x0E-\x20]*(.*?)[\x00-\x09\x0B\x0C\x0E-\x20]*\]\]"
-)
-
 
 def base_name(path: Column | str) -> Column:
     """The part of a path after its last '/', or the whole path if it has none."""
@@ -60,11 +51,10 @@ def clean_link_list(links: Column | str) -> Column:
 def links_of(line: Column | str) -> Column:
     """The cleaned link targets of a dump line: trimmed, non-blank, in order.
 
-    Equal to ``clean_link_list(raw_links(line))``, but trimming happens inside
-    the regular expression and blanks go with ``array_remove``, so the whole
-    parse is generated code with no per-element lambda.
+    Bodies are trimmed after matching: a pattern that trims as well takes cubic time on
+    an unclosed link followed by a long run of spaces.
     """
-    return F.array_remove(F.regexp_extract_all(_col(line), F.lit(TRIMMED_LINK_PATTERN), 1), "")
+    return clean_link_list(raw_links(line))
 
 
 def _col(c: Column | str) -> Column:

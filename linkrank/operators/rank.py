@@ -340,7 +340,7 @@ def rank_dump_records(recs: DataFrame, n: int, rounds: int = DEFAULT_ROUNDS,
     with fixed_plan(recs.sparkSession):
         ranks = cut(graph.seed_round(n, damping))
     ranks = run_rounds(graph, ranks, rounds - 1, damping, cut, first_round=2)
-    graph.edges.unpersist()
+    graph.release()
     return graph, ranks
 
 
@@ -354,7 +354,7 @@ def rank_dump_lines(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
     with fixed_plan(dump.sparkSession):
         ranks = cut(graph.seed_round(n, damping))
     ranks = run_rounds(graph, ranks, rounds - 1, damping, cut, first_round=2)
-    graph.edges.unpersist()
+    graph.release()
     return graph, ranks
 
 
@@ -383,7 +383,7 @@ def rank_trajectory(dump: DataFrame, rounds: int = DEFAULT_ROUNDS,
         history = [checkpointed(graph.seed_round(n, damping))]
         for _ in range(2, rounds + 1):
             history.append(checkpointed(graph.step(history[-1], damping)))
-    graph.edges.unpersist()
+    graph.release()
     joined = history[0].withColumnRenamed("rank", "r1")
     for k, frame in enumerate(history[1:], start=2):
         joined = joined.join(frame.withColumnRenamed("rank", f"r{k}"), "id")
@@ -415,7 +415,7 @@ def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
             previous = current
             if moved is None or moved <= tolerance:
                 break
-    graph.edges.unpersist()
+    graph.release()
     return graph.titled(previous).withColumn("rounds", F.lit(k).cast("int"))
 
 
@@ -437,5 +437,5 @@ def pagerank(graph: DataFrame, iterations: int = DEFAULT_ROUNDS,
     )
     prepared = RankGraph.from_records(state.select("title", "links"))
     result = run_rounds(prepared, prepared.ranks_of(state), iterations, damping)
-    prepared.edges.unpersist()
+    prepared.release()
     return prepared.titled(result).join(state.select("title", "links"), "title")

@@ -20,6 +20,8 @@ written, when this run wrote it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,28 @@ def prepared_graph(spark: SparkSession, seeded: DataFrame, folder: str) -> RankG
     return RankGraph.from_saved(spark.read.parquet(vertices), spark.read.parquet(edges))
 
 
+def check_settings(spark: SparkSession, dump: DataFrame, folder: str, damping: float, n_mode: str) -> None:
+    """Tie a job folder to its damping, count rule and dump; refuse to go on with others.
+
+    A dump is known by its files; one that comes from no file, by its rows.  More or fewer rounds
+    than before are fine, as every round's result is the same.
+    """
+    path = f"{folder}/settings"
+    files = sorted(dump.inputFiles())
+    if files:
+        source = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    else:
+        source = str(tuple(dump.agg(F.count("*"), F.sum(F.xxhash64(*dump.columns).cast("decimal(38,0)"))).first()))
+    wanted = (float(damping), n_mode, source)
+    if committed(spark, path):
+        kept = tuple(spark.read.parquet(path).first())
+        if kept != wanted:
+            raise ValueError(f"{folder} holds a job with other settings or another dump: {kept}, not {wanted}")
+        return
+    spark.createDataFrame([wanted], "damping double, n_mode string, source string").coalesce(1).write.mode(
+        "overwrite").parquet(path)
+
+
 def _last_round(spark: SparkSession, rounds_dir: str, rounds: int) -> int:
     for k in range(rounds, 0, -1):
         if committed(spark, f"{rounds_dir}/round={k}"):
@@ -112,7 +136,11 @@ def _last_round(spark: SparkSession, rounds_dir: str, rounds: int) -> int:
 def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
                  rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING,
                  n_mode: str = "lines") -> DataFrame:
-    """Rank every page of a dump and write the ranking; returns (title, rank) in order."""
+    """Rank every page of a dump and write the ranking; returns (title, rank) in order.
+
+    Raises ValueError if the folder belongs to a job with another damping, count rule or dump.
+    """
+    check_settings(spark, dump, folder, damping, n_mode)
     lines = parse_dump(spark, dump, folder)
     n = corpus_n(count_parsed_lines(spark, lines.select("file_name"), folder), n_mode)
     seeded = seed_graph(

@@ -68,6 +68,12 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, on whatever file system it names."""
+    place, fs = _fs_path(spark, path)
+    return bool(fs.exists(place) and fs.getFileStatus(place).isDirectory())
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Delete a folder this run wrote itself and no longer needs."""
     path, fs = _fs_path(spark, folder)

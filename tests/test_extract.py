@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import dump_frame
 
+from linkrank.functions.wiki import links_of
 from linkrank.operators.extract import extract_links, records, untitled_lines
 
 # Each case: input line, expected title (None: not a record), expected links.
@@ -45,3 +46,9 @@ def test_untitled_lines_count_lost_links(spark):
     frame = dump_frame(spark, ["", " ", "<TITLE>A</TITLE>[[B]] [[ ]] [[C]]", "<title>A</title>"])
     got = sorted((r.line, r.lost_links) for r in untitled_lines(frame).collect())
     assert got == [(" ", 0), ("<TITLE>A</TITLE>[[B]] [[ ]] [[C]]", 2)]
+
+
+def test_an_unclosed_link_before_many_spaces_is_parsed_in_linear_time(spark):
+    line = "<title>A</title>[[ B ]] [[" + " " * 100_000 + "x"
+    frame = spark.createDataFrame([(line,)], "line string")
+    assert list(frame.select(links_of("line").alias("links")).first().links) == ["B"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
 from conftest import assert_same_rows, dump_frame
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -210,6 +211,35 @@ def test_pipeline_resumes_from_the_last_written_round(spark, tiny_tables):
     assert [line.split("\t")[0] for line in text.splitlines()] == [r.title for r in fresh]
 
 
+def test_a_job_folder_refuses_other_settings(spark):
+    dump = dump_frame(spark, ["<title>A</title>[[B]]", "<title>B</title>[[A]]"])
+    folder = job_folder(spark, "t-settings")
+    run_rank_job(spark, dump, folder, rounds=2)
+    other = dump_frame(spark, ["<title>A</title>"])
+    for changed in (dict(dump=dump, damping=0.6), dict(dump=dump, n_mode="first_file"), dict(dump=other)):
+        with pytest.raises(ValueError):
+            run_rank_job(spark, folder=folder, rounds=2, **changed)
+
+
+def test_a_resumed_ranking_goes_on_from_its_folder_alone(spark, tiny_tables):
+    from linkrank.plans import state
+
+    folder = job_folder(spark, "t-resume")
+    state._more_rounds(spark, tiny_tables, 3, folder)
+    graph = RankGraph.from_saved(spark.read.parquet(f"{folder}/graph/vertices"),
+                                 spark.read.parquet(f"{folder}/graph/edges"))
+    ranks = run_rounds(graph, spark.read.parquet(f"{folder}/rounds/round=7"), 3, first_round=8)
+    assert_same_rows(graph.titled(ranks).collect(), state.resume_ranking(spark, tiny_tables).collect(), rel=1e-12)
+
+
+def test_ranking_leaves_no_table_cached(spark):
+    dump = dump_frame(spark, ["<title>A</title>[[B]]", "<title>B</title>[[A]]"])
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for _ in range(2):
+        dump_page_ranks(dump, 3).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
 def test_salted_heavy_sources_rank_the_same(spark, tiny_tables):
     """Forcing every page with more than two targets to be salted changes nothing."""
     dump = spark.read.parquet(f"{tiny_tables}/dump_lines.parquet")
