@@ -39,7 +39,7 @@ from decimal import Decimal
 from typing import Callable, Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import links_of, title_of
@@ -264,14 +264,15 @@ class RankGraph:
 
     # -- rounds -------------------------------------------------------------
 
-    def _damp(self, mass: DataFrame, damping: float) -> DataFrame:
+    def _damp(self, mass: DataFrame, damping: float, base: Column | None = None) -> DataFrame:
+        """Damped mass of every vertex plus ``base``, by default 1 - damping for all."""
+        base = F.lit(base_rank(damping)) if base is None else base
         return (
             self.vertices.select("id")
             .join(mass.withColumnRenamed("dst_id", "id").hint("shuffle_hash"), "id", "left")
             .select(
                 "id",
-                (F.lit(base_rank(damping)) + F.lit(damping) * F.coalesce("mass", F.lit(0.0)))
-                .alias("rank"),
+                (base + F.lit(damping) * F.coalesce("mass", F.lit(0.0))).alias("rank"),
             )
         )
 
@@ -283,26 +284,31 @@ class RankGraph:
         )
         return self._damp(mass, damping)
 
-    def step(self, ranks: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
-        """One round from per-vertex ranks (id, rank)."""
-        # The ranks are the hash-join build side; the edges stream through in
+    def edges_from(self, state: DataFrame) -> DataFrame:
+        """The edges that leave the vertices of ``state`` (id, ...), with its other columns."""
+        # The state is the hash-join build side; the edges stream through in
         # place and are never sorted or moved.
         if self.heavy is None:
-            build, keys = ranks.withColumnRenamed("id", "src_id"), ["src_id"]
+            build, keys = state.withColumnRenamed("id", "src_id"), ["src_id"]
         else:
-            # One copy of a heavy source's rank per salt bucket of its edges.
+            # One copy of a heavy source's row per salt bucket of its edges.
             copies = F.coalesce(F.col("salts"), F.lit(1))
-            build = ranks.join(F.broadcast(self.heavy), "id", "left").select(
+            build = state.join(F.broadcast(self.heavy), "id", "left").select(
                 F.col("id").alias("src_id"),
                 F.explode(F.sequence(F.lit(0), copies - 1)).alias("salt"),
-                "rank",
+                *[c for c in state.columns if c != "id"],
             )
             keys = ["src_id", "salt"]
-        shares = self.edges.join(build.hint("shuffle_hash"), keys).select(
+        return self.edges.join(build.hint("shuffle_hash"), keys)
+
+    def step(self, ranks: DataFrame, damping: float = DEFAULT_DAMPING,
+             base: Column | None = None) -> DataFrame:
+        """One round from per-vertex ranks (id, rank)."""
+        shares = self.edges_from(ranks).select(
             "dst_id", (F.col("rank") * F.col("weight")).alias("share")
         )
         mass = shares.groupBy("dst_id").agg(F.sum("share").alias("mass"))
-        return self._damp(mass, damping)
+        return self._damp(mass, damping, base)
 
     def ranks_of(self, titled: DataFrame) -> DataFrame:
         """(id, rank) for a frame of (title, rank) keyed by vertex title."""

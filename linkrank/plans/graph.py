@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import title_of
-from linkrank.operators import profile
+from linkrank.operators import explain, profile, reach
 from linkrank.operators.extract import records
-from linkrank.sources.tables import dump_lines
+from linkrank.sources.tables import dump_lines, saved_graph
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +91,30 @@ def repeated_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("n_records") > 1)
     )
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link rank around the most linked page: which pages are closely tied to it."""
+    recs = _records(spark, tables_dir)
+    return reach.related_pages(recs, reach.most_linked_page(recs))
+
+
+def click_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks from the most linked page to every page; null where none lead."""
+    recs = _records(spark, tables_dir)
+    return reach.click_distances(recs, reach.most_linked_page(recs))
+
+
+def page_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of pages that no link joins with the rest of the wiki."""
+    return reach.page_islands(_records(spark, tables_dir))
+
+
+def explain_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages that give every saved page the most rank."""
+    return explain.explain_ranks(saved_graph(spark, tables_dir))
+
+
+def category_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, total rank and best page of every category."""
+    return explain.category_ranks(saved_graph(spark, tables_dir))

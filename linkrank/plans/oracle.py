@@ -384,6 +384,41 @@ SELECT ranked.ns, CASE WHEN ranked.ns = 0 THEN '' ELSE names.namespace END AS na
 FROM ranked LEFT JOIN names ON names.ns = ranked.ns WHERE position <= 10"""
 
 
+EXPLAIN_RANKS_SQL = """
+WITH e AS (SELECT title AS source, rank, len(links) AS n_links, unnest(links) AS target FROM saved_graph),
+given AS (SELECT target, source, any_value(rank) * count(*) / any_value(n_links) AS share FROM e
+          WHERE target IN (SELECT title FROM saved_graph) GROUP BY target, source)
+SELECT target AS title,
+       row_number() OVER (PARTITION BY target ORDER BY round(share, 9) DESC, source) AS position, source, share
+FROM given QUALIFY position <= 10
+"""
+
+CATEGORY_RANKS_SQL = r"""
+WITH c AS (SELECT DISTINCT title, rank, regexp_replace(regexp_extract(link, '^([^|#]*)', 1),
+                  '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS category
+           FROM (SELECT title, rank, unnest(links) AS link FROM saved_graph) WHERE starts_with(link, 'Category:'))
+SELECT category, count(*) AS n_pages, sum(rank) AS total_rank,
+       first(title ORDER BY rank DESC, title) AS top_title, max(rank) AS top_rank
+FROM c GROUP BY category
+"""
+
+# Links of a page's versions, oldest first; version 0 is the dump's.
+EDIT_LINK_CHANGES_SQL = rf"""
+WITH edits AS MATERIALIZED (SELECT DISTINCT * FROM page_edits),
+steps AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY edited_at, edit_id) AS k FROM edits),
+dump_version AS (SELECT DISTINCT title, 0 AS k, unnest(links) AS target FROM ({RECORDS_SQL})),
+edit_version AS (SELECT DISTINCT s.title, s.k, unnest(r.links) AS target
+                 FROM steps s, LATERAL ({RECORDS_SQL.replace("FROM dump_lines", "FROM (SELECT s.line AS line)")}) r
+                 WHERE NOT s.deleted),
+v AS MATERIALIZED (SELECT * FROM dump_version UNION ALL SELECT * FROM edit_version)
+SELECT s.edit_id, s.title, v.target, 'added' AS change FROM steps s JOIN v USING (title, k)
+WHERE NOT EXISTS (SELECT 1 FROM v b WHERE b.title = s.title AND b.k = s.k - 1 AND b.target = v.target)
+UNION ALL
+SELECT s.edit_id, s.title, v.target, 'removed' FROM steps s JOIN v ON v.title = s.title AND v.k = s.k - 1
+WHERE NOT EXISTS (SELECT 1 FROM v b WHERE b.title = s.title AND b.k = s.k AND b.target = v.target)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -439,4 +474,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_edits_per_hour": STREAM_EDITS_PER_HOUR_SQL,
         "stream_edit_links": STREAM_EDIT_LINKS_SQL,
         "top_pages_by_namespace": TOP_PAGES_BY_NAMESPACE_SQL,
+        "explain_ranks": EXPLAIN_RANKS_SQL,
+        "category_ranks": CATEGORY_RANKS_SQL,
+        "edit_link_changes": EDIT_LINK_CHANGES_SQL,
     }

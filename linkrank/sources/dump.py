@@ -14,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_dump(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_dump(spark: SparkSession, paths: str | Iterable[str],
+              any_line_end: bool = False) -> DataFrame:
     """(file_name, line) for every line of the files, folders and globs given.
 
     ``paths`` is one path or several; a comma-separated string is split.
     Folders are read with everything below them.  The file name comes from
     the scan's file metadata, decoded from its URL-escaped form.
+
+    Lines end at LF only, so a CR before it stays part of the line.  With
+    ``any_line_end`` they end at LF, CR LF or CR, whichever a file uses.
     """
     if isinstance(paths, str):
         paths = [p for p in paths.split(",") if p]
-    frame = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(list(paths))
-    )
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if not any_line_end:
+        reader = reader.option("lineSep", "\n")
+    frame = reader.text(list(paths))
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
     return frame.select(decoded.alias("file_name"), F.col("value").alias("line"))

@@ -56,6 +56,9 @@ QUERIES = {
     "page_edit_activity": edits.page_edit_activity,
     "apply_page_edits": edits.apply_page_edits,
     "rank_after_edits": edits.rank_after_edits,
+    "edit_link_changes": edits.edit_link_changes,
+    "explain_ranks": graph.explain_ranks,
+    "category_ranks": graph.category_ranks,
     "rank_contributions": state.rank_contributions,
     "inbound_mass": state.inbound_mass,
     "links_to_existing_pages": state.links_to_existing_pages,
