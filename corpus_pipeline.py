@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import jaccard, mixing, packing, secrets, toxicity
-from linkrank.llm.shared import stored
+from linkrank.llm.shared import in_file_order, stored
 from linkrank.llm.tokens import tokenizer_source
 from linkrank.sources.tables import read_table
 
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_source())
+    """Pack the documents' tokens into sequences of 2048 that follow the order of the stored rows."""
+    return packing.pack_documents(in_file_order(docs), tokenizer_source(), order="place")
 
 
 STAGES = [

@@ -5,7 +5,8 @@ often each remainder length occurs is all that planning needs: every pair and
 triple of lengths that fills the window is a candidate, non-negative least
 squares finds how often to use each, and what rounding leaves is packed greedily
 (``combinations``).  Pieces then take their places in the plan by their rank among
-the pieces of their length.
+the pieces of their length.  Where the documents have an order to train in, ranks follow it,
+the plan uses up all lengths evenly, and the sequences are numbered by where their tokens stand in it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.combinations import plan_windows
@@ -34,7 +35,10 @@ MOST_PADDING = 0.005
 RANK_GROUPS = 64
 GROUP_ROWS = 100_000
 
-PIECE_SCHEMA = ("doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids_crc32 bigint, "
+# A plan that follows an order is dealt out in about so many shares, besides one per combination.
+PLAN_SHARES = 50_000
+
+PIECE_SCHEMA = ("doc_id bigint, place bigint, doc_tokens bigint, start bigint, length bigint, ids_crc32 bigint, "
                 "head_crc32 bigint, tail_crc32 bigint")
 
 
@@ -51,19 +55,19 @@ def pieces_of(docs: DataFrame, source: str, window: int, end_id: int) -> DataFra
         for batch in batches:
             for part in slabs(batch, "text"):
                 found = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                       document_ids(part.column("text"), words, end_id)):
+                for doc_id, place, ids in zip(part.column("doc_id").to_pylist(), part.column("place").to_pylist(),
+                                              document_ids(part.column("text"), words, end_id)):
                     for at in range(0, len(ids), window):
                         piece = ids[at: at + window]
                         cut = half < len(piece) < window
-                        found.append((doc_id, len(ids), at, len(piece), zlib.crc32(piece),
+                        found.append((doc_id, place, len(ids), at, len(piece), zlib.crc32(piece),
                                       zlib.crc32(piece[:half]) if cut else None,
                                       zlib.crc32(piece[half:]) if cut else None))
                 columns = list(zip(*found))
-                names = ["doc_id", "doc_tokens", "start", "length", "ids_crc32", "head_crc32", "tail_crc32"]
+                names = ["doc_id", "place", "doc_tokens", "start", "length", "ids_crc32", "head_crc32", "tail_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return docs.select("doc_id", "text").mapInArrow(rows, PIECE_SCHEMA)
+    return docs.select("doc_id", "text", "place").mapInArrow(rows, PIECE_SCHEMA)
 
 
 def cut_at_half(pieces: DataFrame, window: int) -> DataFrame:
@@ -74,7 +78,8 @@ def cut_at_half(pieces: DataFrame, window: int) -> DataFrame:
     tail = F.struct((F.col("start") + half).alias("start"), (F.col("length") - half).alias("length"),
                     F.col("tail_crc32").alias("ids_crc32"))
     parts = F.when(F.col("head_crc32").isNotNull(), F.array(head, tail)).otherwise(F.array(whole))
-    return pieces.select("doc_id", "doc_tokens", F.explode(parts).alias("p")).select("doc_id", "doc_tokens", "p.*")
+    kept = ["doc_id", "place", "doc_tokens"]
+    return pieces.select(*kept, F.explode(parts).alias("p")).select(*kept, "p.*")
 
 
 def histogram(counts: dict[int, int], window: int, cut: bool) -> np.ndarray:
@@ -95,6 +100,21 @@ def padding(plan: list, window: int) -> float:
     return 1 - filled / places if places else 0.0
 
 
+def interleaved(plan: list) -> list:
+    """The same plan in small shares, ordered so that every length is used up at an even pace.
+
+    Pieces that share a window then have about the same rank, relative to how many have their length.
+    """
+    repeats = np.array([n for n, _ in plan], np.int64)
+    shares = -(-repeats // max(1, int(repeats.sum()) // PLAN_SHARES))
+    entry = np.repeat(np.arange(len(plan)), shares)
+    k, of, n = np.arange(len(entry)) - (np.cumsum(shares) - shares)[entry], shares[entry], repeats[entry]
+    # Multiples of the golden ratio spread the combinations that have few shares.
+    order = np.argsort((k + entry * 0.6180339887498949 % 1) / of, kind="stable")
+    sizes = n * (k + 1) // of - n * k // of
+    return [(int(sizes[i]), plan[entry[i]][1]) for i in order]
+
+
 def plan_places(plan: list) -> dict[str, np.ndarray]:
     """Runs of ranks per length: where each run's pieces go."""
     rows, taken, sequence = [], {}, 0
@@ -110,43 +130,58 @@ def plan_places(plan: list) -> dict[str, np.ndarray]:
     return dict(zip(("length", "first", "sequence", "offset", "times"), table.T))
 
 
-def ranked(pieces: DataFrame, total: int) -> DataFrame:
-    """Each piece with its rank (from 0) among the pieces of its length.
+def ranked(rows: DataFrame, keys: list[str], group: Column, order: list[str]) -> DataFrame:
+    """Each row with its rank (from 0) among the rows of its keys, by ``group`` and then ``order``.
 
-    Ranks are counted within hashed groups and shifted by the groups before, so
-    that a length shared by much of the corpus is spread over many tasks.
+    Ranks are counted within the groups and shifted by the groups before, so
+    that keys shared by much of the corpus are spread over many tasks.
     """
-    groups = max(RANK_GROUPS, total // GROUP_ROWS)
-    grouped = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    sizes = grouped.groupBy("length", "grp").count()
-    before = Window.partitionBy("length").orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("length", "grp", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
-    within = Window.partitionBy("length", "grp").orderBy("doc_id", "start", "ids_crc32")
+    grouped = rows.withColumn("grp", group)
+    sizes = grouped.groupBy(*keys, "grp").count()
+    before = Window.partitionBy(*keys).orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(*keys, "grp", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
+    within = Window.partitionBy(*keys, "grp").orderBy(*order)
     numbered = grouped.withColumn("rank", F.row_number().over(within) - 1)
-    return numbered.join(shifts, ["length", "grp"]).withColumn("rank", F.col("rank") + F.col("shift")).drop("grp", "shift")
+    return (numbered.join(shifts, [*keys, "grp"]).withColumn("rank", F.col("rank") + F.col("shift"))
+            .drop("grp", "shift"))
+
 
+def renumbered(placed: DataFrame, names: list[str], groups: int, last: int) -> DataFrame:
+    """The placed pieces with their sequences numbered by the mean place of their tokens."""
+    mean = F.sum(F.col("place") * F.col("length")) / F.sum("length")
+    sequences = stored(placed.groupBy("sequence_id").agg(
+        mean.alias("place"), F.collect_list(F.struct(*names, "offset")).alias("pieces")), "sequences")
+    group = F.floor(F.col("place") * groups / (last + 1))
+    return (ranked(sequences, [], group, ["place", "sequence_id"])
+            .select(F.col("rank").cast("bigint").alias("sequence_id"), F.explode("pieces").alias("p"))
+            .select(*[f"p.{c}" for c in names], "sequence_id", "p.offset"))
 
-def pack_documents(docs: DataFrame, source: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+
+def pack_documents(docs: DataFrame, source: str, window: int = WINDOW, end_id: int = END_ID,
+                   order: str | None = None) -> DataFrame:
     """Place every token of every document in exactly one sequence of ``window`` tokens.
 
     Takes (doc_id, text) and ignores other columns; a null text is empty and
     has its end id alone; rows that share a doc_id are packed as separate
-    documents; an empty table gives no rows.
+    documents; an empty table gives no rows.  ``order`` names a column that numbers the rows from 0
+    in the order to train in: the sequences follow it as closely as filling them allows.  Without it
+    the order is arbitrary.
 
     Returns one row per piece: doc_id, start (the document's ids before it), length,
     ids_crc32, doc_tokens, sequence_id, offset (its first place in the sequence).
     """
-    pieces = stored(pieces_of(docs, source, window, end_id), "pieces")
+    place = (F.col(order) if order else F.lit(None)).cast("bigint")
+    pieces = stored(pieces_of(docs.select("doc_id", "text", place.alias("place")), source, window, end_id), "pieces")
     counts = dict(pieces.groupBy("length").count().collect())
     plan = plan_windows(histogram(counts, window, False), window)
     if padding(plan, window) > MOST_PADDING:
         cut = plan_windows(histogram(counts, window, True), window)
         if padding(cut, window) < padding(plan, window):
             plan, pieces = cut, cut_at_half(pieces, window)
-    places = docs.sparkSession.sparkContext.broadcast(plan_places(plan))
+    places = docs.sparkSession.sparkContext.broadcast(plan_places(interleaved(plan) if order else plan))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = places.value
         # Ranks stay below the table's highest run, so length and rank make one sorted key.
         step = int(table["first"].max()) + 1 if len(table["first"]) else 1
@@ -156,11 +191,20 @@ def pack_documents(docs: DataFrame, source: str, window: int = WINDOW, end_id: i
             at = np.searchsorted(keys, length * step + np.minimum(rank, step - 1), side="right") - 1
             index, times = rank - table["first"][at], table["times"][at]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(table["sequence"][at] + index // times),
-                 pa.array(table["offset"][at] + index % times * length)], [*names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"{c} bigint" for c in [*names, "sequence_id", "offset"])
-    return ranked(pieces, sum(counts.values())).select(*names, "rank").mapInArrow(place, schema)
+                [*(batch.column(c) for c in kept), pa.array(table["sequence"][at] + index // times),
+                 pa.array(table["offset"][at] + index % times * length)], [*kept, "sequence_id", "offset"])
+
+    kept = [*names, "place"] if order else names
+    schema = ", ".join(f"{c} bigint" for c in [*kept, "sequence_id", "offset"])
+    groups = max(RANK_GROUPS, sum(counts.values()) // GROUP_ROWS)
+    if not order:
+        group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+        return ranked(pieces, ["length"], group, ["doc_id", "start", "ids_crc32"]).select(
+            *kept, "rank").mapInArrow(put, schema)
+    last = pieces.agg(F.max("place")).first()[0] or 0
+    group = F.floor(F.col("place") * groups / (last + 1))
+    placed = ranked(pieces, ["length"], group, ["place", "start"]).select(*kept, "rank").mapInArrow(put, schema)
+    return renumbered(placed, names, groups, last)
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

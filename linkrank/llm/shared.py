@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import job_folder
@@ -26,6 +26,19 @@ def stored(frame: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def in_file_order(table: DataFrame) -> DataFrame:
+    """A table read from Parquet files with ``place``: each row's number, from 0, in the order it was written in."""
+    rows = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    sizes = rows.groupBy("__file").agg((F.max("__row") + 1).alias("n"))
+    # Part numbers have five digits or more, so they don't sort as text.
+    part = F.regexp_extract("__file", r"part-(\d+)[^/]*$", 1).try_cast("bigint")
+    before = Window.orderBy(part, "__file").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("__file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__first"))
+    # One row per file.
+    return (rows.join(F.broadcast(firsts), "__file").withColumn("place", F.col("__first") + F.col("__row"))
+            .select(*table.columns, "place"))
+
+
 def cut_points(docs: DataFrame, parts: int) -> list[int]:
     """Document ids that cut the corpus into ranges of about equal row counts."""
     if parts < 2:

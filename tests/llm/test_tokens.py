@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkrank.llm import binary, packing, rans
 from linkrank.llm.combinations import plan_windows
 from linkrank.llm.tokens import WordEncoder, tokenizer_source
@@ -98,6 +100,26 @@ def test_pieces_cover_every_token_once_without_gaps(docs, source, wanted):
         assert at <= 64
 
 
+def test_sequences_follow_the_order_of_the_stored_rows(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(10**9), "word " * rng.randrange(300, 5000)) for _ in range(300)]
+    folder = job_folder(spark, "t-ordered")
+    spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(4).write.parquet(folder)
+    place = {doc_id: k for k, (doc_id, _) in enumerate(rows)}
+    found = corpus_pipeline.pack_sequences(spark, spark.read.parquet(folder), "").collect()
+    tokens, mean = defaultdict(int), defaultdict(int)
+    for row in found:
+        tokens[row.doc_id] += row.length
+        mean[row.sequence_id] += row.length * place[row.doc_id]
+    assert tokens == {row.doc_id: row.doc_tokens for row in found} and tokens.keys() == place.keys()
+    length = defaultdict(int)
+    for row in found:
+        length[row.sequence_id] += row.length
+    means = [mean[k] / length[k] for k in range(len(length))]
+    assert means == sorted(means)
+    assert np.mean([abs(place[r.doc_id] - means[r.sequence_id]) for r in found]) < 30
+
+
 def test_the_plan_uses_every_piece_and_pads_little():
     rng = np.random.default_rng(0)
     counts = np.bincount(rng.integers(1, 120, 5000), minlength=129)
