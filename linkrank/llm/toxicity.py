@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import documents
+from linkrank.llm.shared import documents, stored
 from linkrank.llm.tokens import slabs
 from linkrank.llm.words import NO_LETTER, mix, word_hashes
 from linkrank.sources.tables import read_table
@@ -25,7 +25,7 @@ from linkrank.sources.tables import read_table
 CATEGORIES = (("quality", 0), ("toxic", 1))
 
 # At most so many labelled documents train the models, those with the lowest hashes.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 12_000
 
 FOLDS = 4
 FEATURES = 1_500
@@ -94,18 +94,23 @@ class Chain:
         return out
 
 
-def telling_features(rows: np.ndarray, features: np.ndarray, wanted: np.ndarray, most: int) -> np.ndarray:
-    """The features whose presence differs most between the classes of any category (chi-square)."""
-    hashes, at, total = np.unique(features, return_inverse=True, return_counts=True)
-    best = np.zeros(len(hashes))
-    for labels in wanted.T:
-        share = labels.mean()
-        if 0 < share < 1:
-            seen = np.bincount(at, labels[rows], len(hashes))
-            best = np.maximum(best, (seen - total * share) ** 2 / (total * share * (1 - share)))
-    best[total < 3] = 0
-    chosen = np.argsort(-best, kind="stable")[:most]
-    return np.sort(hashes[chosen[best[chosen] > 4]])
+def telling_features(found: DataFrame, names: list[str], most: int) -> np.ndarray:
+    """The features whose presence differs most between the classes of any category (chi-square).
+
+    Takes (features, and a 0/1 column per category); only the chosen features leave the executors.
+    """
+    shares = found.agg(*[F.avg(n).alias(n) for n in names]).first()
+    seen = (found.select(F.explode("features").alias("feature"), *names).groupBy("feature")
+            .agg(F.count("*").alias("total"), *[F.sum(n).alias(n) for n in names]).where("total >= 3"))
+    best = F.lit(0.0)
+    for n in names:
+        share = shares[n]
+        if share is not None and 0 < share < 1:
+            off = F.col(n) - F.col("total") * share
+            best = F.greatest(best, off * off / (F.col("total") * share * (1 - share)))
+    chosen = (seen.select("feature", best.alias("best")).where("best > 4")
+              .orderBy(F.desc("best"), F.col("feature") < 0, "feature").limit(most).toArrow())
+    return np.sort(chosen.column("feature").to_numpy().view(np.uint64))
 
 
 def best_threshold(probability: np.ndarray, wanted: np.ndarray) -> float:
@@ -119,12 +124,11 @@ def best_threshold(probability: np.ndarray, wanted: np.ndarray) -> float:
     return float((probability[order[k]] + after) / 2)
 
 
-def fit_chain(ids: np.ndarray, rows: np.ndarray, features: np.ndarray, wanted: np.ndarray) -> Chain:
-    """Fit the chain; ``wanted`` has a row per document and a 0/1 column per category."""
-    hashes = telling_features(rows, features, wanted, FEATURES)
-    at = np.minimum(np.searchsorted(hashes, features), max(0, len(hashes) - 1))
-    known = hashes[at] == features if len(hashes) else np.zeros(len(features), bool)
-    rows, at = once(rows[known], at[known])
+def fit_chain(ids: np.ndarray, rows: np.ndarray, at: np.ndarray, wanted: np.ndarray, hashes: np.ndarray) -> Chain:
+    """Fit the chain; ``wanted`` has a row per document and a 0/1 column per category.
+
+    Document ``rows[i]`` has the feature ``hashes[at[i]]``.
+    """
     fold = mix(ids.astype(np.uint64)) % np.uint64(FOLDS)
     before, weights, thresholds = np.zeros((len(wanted), 0)), [], []
     for labels in wanted.T:
@@ -159,15 +163,29 @@ def train(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, training_ro
                     [part.column("doc_id"), lists, *(part.column(n) for n in names)], ["doc_id", "features", *names])
 
     # The sample is bounded, so the documents meet it where they are.
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
-        rows, "doc_id bigint, features array<bigint>, " + ", ".join(f"{n} double" for n in names)).toArrow()
-    found = found.sort_by("doc_id")
-    lists, ids = found.column("features").combine_chunks(), found.column("doc_id").to_numpy()
+    wanted_fields = ", ".join(f"{n} double" for n in names)
+    found = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
+        rows, f"doc_id bigint, features array<bigint>, {wanted_fields}"), "features")
+    hashes = telling_features(found, names, FEATURES)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("features")
+            features = lists.flatten().to_numpy().view(np.uint64)
+            at = np.searchsorted(hashes, features)
+            known = np.append(hashes, np.uint64(0))[at] == features
+            known &= at < len(hashes)
+            ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(lists.value_lengths())])]
+            kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[known].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), kept, *(batch.column(n) for n in names)],
+                                             ["doc_id", "places", *names])
+
+    found = found.mapInArrow(places, f"doc_id bigint, places array<int>, {wanted_fields}").toArrow().sort_by("doc_id")
+    lists, ids = found.column("places").combine_chunks(), found.column("doc_id").to_numpy()
     wanted = np.column_stack([found.column(n).to_numpy() for n in names])
-    del found
     counts = np.diff(lists.offsets.to_numpy())
     return fit_chain(ids, np.repeat(np.arange(len(counts), dtype=np.int32), counts),
-                     lists.flatten().to_numpy().view(np.uint64), wanted)
+                     lists.flatten().to_numpy(), wanted, hashes)
 
 
 def score(docs: DataFrame, chain: Chain, categories=CATEGORIES) -> DataFrame:

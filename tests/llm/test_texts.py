@@ -139,6 +139,15 @@ def test_the_chain_learns_from_earlier_categories(spark):
     assert len(chain.probabilities(pa.array([None, ""], pa.string()))) == 2
 
 
+def test_the_chain_learns_from_twelve_thousand_documents(spark):
+    ids = [r.id for r in spark.range(12_000).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()]
+    late = set(ids[8_000::2])
+    docs = spark.createDataFrame([(i, "a vile text" if i in late else "a text") for i in ids], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, int(i in late)) for i in ids], "doc_id bigint, quality int, toxic int")
+    vile, plain = toxicity.train(docs, labels).probabilities(pa.array(["a vile text", "a text"]))
+    assert vile[1] > 0.5 > plain[1]
+
+
 def test_blocks_keep_to_their_windows(spark):
     rows = [(i, "x" * 99, ("a", "a", "a", "b", None)[i % 5], 0) for i in range(500)]
     docs = spark.createDataFrame(rows, SCHEMA)
