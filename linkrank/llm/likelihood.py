@@ -30,10 +30,13 @@ COUNTED_WORDS = 131_072
 # Words begin alike if their first so many bytes agree.
 BEGIN_BYTES = 3
 
-# Rounds on a first piece of the corpus, and rounds on all of it.
+# Rounds that find where to start: so many texts, those with the lowest hashes, and at most so many symbols of each.
 FIRST_ROUNDS = 25
-FIRST_SYMBOLS = 300_000
-FULL_ROUNDS = 2
+FIRST_TEXTS = 1_000
+FIRST_SYMBOLS = 600
+
+# Rounds on all texts end once the log-likelihood grows by no more than this share of itself.
+SETTLED = 1e-4
 
 # The end of a text counts as a token; no word has this hash but by a 2**-64 chance.
 END_WORD = np.uint64(0)
@@ -148,38 +151,47 @@ def sequence(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(texts.to_pylist()), "<u2").astype(np.int64)
 
 
-def fit(texts: DataFrame, lexicon: Lexicon, states: int = STATES, rounds: int = FULL_ROUNDS) -> Model:
-    """Train the states on (symbols) of all texts.
+def fit(texts: DataFrame, lexicon: Lexicon, states: int = STATES) -> Model:
+    """Train the states on (doc_id, symbols) of all texts until their likelihood settles.
 
-    A first piece of the corpus only finds where to start; each of the ``rounds`` then adds up the
+    A sample from all partitions only finds where to start; each round then adds up the
     expected counts of every text, partition by partition and symbol by symbol.
     """
     model = Model.random(states, lexicon.totals)
-    first = texts.select("symbols").limit(max(1, FIRST_SYMBOLS // 300)).toArrow().column("symbols").combine_chunks()
-    symbols = sequence(first)[:FIRST_SYMBOLS]
+    # A symbol has two bytes.
+    first = (texts.select(F.xxhash64("doc_id", "symbols").alias("hash"),
+                          F.substring("symbols", 1, 2 * FIRST_SYMBOLS).alias("symbols"))
+             .orderBy("hash", "symbols").limit(FIRST_TEXTS).toArrow())
+    symbols = sequence(first.column("symbols"))
     for _ in range(FIRST_ROUNDS if len(symbols) else 0):
-        model = improved(*expected_counts(model, symbols), lexicon.totals)
+        moved, shown, _ = expected_counts(model, symbols)
+        model = improved(moved, shown, lexicon.totals)
     columns = ", ".join(f"s{k} double" for k in range(states))
-    for _ in range(rounds):
+    before, growth = -np.inf, np.inf
+    while growth > SETTLED:
         shipped = texts.sparkSession.sparkContext.broadcast(model)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current = shipped.value
-            total = np.zeros((states + len(current.shows), states))
+            # The last row has the log-likelihood.
+            total = np.zeros((states + len(current.shows) + 1, states))
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
-                    moved, shown = expected_counts(current, sequence(batch.column("symbols").slice(at, 500)))
-                    total += np.concatenate([moved, shown])
+                    moved, shown, found = expected_counts(current, sequence(batch.column("symbols").slice(at, 500)))
+                    total[:-1] += np.concatenate([moved, shown])
+                    total[-1, 0] += found
             place = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(place), *(pa.array(total[place, k]) for k in range(states))],
                                              ["place", *(f"s{k}" for k in range(states))])
 
         counts = (texts.select("symbols").mapInArrow(rows, f"place bigint, {columns}").groupBy("place")
                   .agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toArrow())
-        total = np.zeros((states + len(model.shows), states))
+        total = np.zeros((states + len(model.shows) + 1, states))
         total[counts.column("place").to_numpy()] = np.column_stack(
             [counts.column(f"s{k}").to_numpy() for k in range(states)])
-        model = improved(total[:states], total[states:], lexicon.totals)
+        model = improved(total[:states], total[states:-1], lexicon.totals)
+        growth = (total[-1, 0] - before) / max(1.0, abs(total[-1, 0]))
+        before = total[-1, 0]
     return model
 
 

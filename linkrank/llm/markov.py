@@ -38,10 +38,11 @@ class Model:
         return self
 
 
-def expected_counts(model: Model, symbols: np.ndarray, length: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """Baum-Welch counts (state to state, symbol in state) of a long sequence, in windows of ``length``."""
+def expected_counts(model: Model, symbols: np.ndarray, length: int = 256) -> tuple[np.ndarray, np.ndarray, float]:
+    """Baum-Welch counts (state to state, symbol in state) of a long sequence, in windows of ``length``,
+    and the sum of the windows' log-likelihoods."""
     states = len(model.moves)
-    moved, shown = np.zeros((states, states)), np.zeros((len(model.shows), states))
+    moved, shown, likelihood = np.zeros((states, states)), np.zeros((len(model.shows), states)), 0.0
     start = np.linalg.matrix_power(model.moves, 64).mean(0)
     rows = len(symbols) // length
     for part in (symbols[: rows * length].reshape(rows, length), symbols[rows * length:].reshape(1, -1)):
@@ -56,6 +57,7 @@ def expected_counts(model: Model, symbols: np.ndarray, length: int = 256) -> tup
             scale[t] = state.sum(1, keepdims=True) + 1e-300
             state = state / scale[t]
             forward[t] = state
+        likelihood += float(np.log(scale).sum())
         back = np.ones((n, states))
         for t in range(steps - 1, -1, -1):
             ahead = seen[t] * back / scale[t]
@@ -66,7 +68,7 @@ def expected_counts(model: Model, symbols: np.ndarray, length: int = 256) -> tup
         at = part.T.ravel()
         for s in range(states):
             shown[:, s] += np.bincount(at, forward[:, :, s].ravel(), len(shown))
-    return moved * model.moves, shown
+    return moved * model.moves, shown, likelihood
 
 
 def improved(moved: np.ndarray, shown: np.ndarray, totals: np.ndarray) -> Model:

@@ -121,6 +121,18 @@ def test_states_predict_held_out_texts_better_than_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 5 * len(held)
 
 
+def test_states_are_learned_from_all_texts_and_not_the_first_long_one(spark):
+    rng = random.Random(4)
+    kinds = ["red green blue pink grey".split(), "one two three four five".split()]
+    texts = [" ".join(rng.choices(["long", "text"], k=310_000))]
+    texts += [" ".join(rng.choice(kinds[i % 2]) for _ in range(60)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, i % 5 == 2) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, held_out boolean").coalesce(1)
+    held = [r for r in likelihood.likelihoods(docs).collect() if r.held_out]
+    # Knowing the kind of a text leaves five words to choose from.
+    assert np.mean([r.score / r.n_tokens for r in held]) > -0.8
+
+
 def test_the_chain_learns_from_earlier_categories(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(300)]
