@@ -403,6 +403,17 @@ def connecting_pairs(keys: np.ndarray, shingles: pa.ListArray, similarity: Fract
     return pa.table({"a": pa.array(keys[label[linked_ones]]), "b": pa.array(keys[linked_ones])})
 
 
+def grouped(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every keyed document, given the components of their sets."""
+    classes = classes.withColumnRenamed("node", "set_key")
+    least = keys.where("set_key <> 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
+    placed = least.join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    roots = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = placed.join(roots, "component").select("set_key", "component_id")
+    return keys.join(named, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       similarity: Fraction = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id): the group of linked documents each one belongs to.
@@ -418,13 +429,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     keys = stored(keyed(docs, shingle_words), "set-keys")
     sets = stored(candidates_sets(docs, keys, shingle_words, similarity), "shingle-sets")
     index = stored(signatures(sets, similarity), "signatures")
-    classes = set_components(index, sets, similarity).withColumnRenamed("node", "set_key")
-    least = keys.where("set_key <> 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
-    placed = least.join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    roots = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = placed.join(roots, "component").select("set_key", "component_id")
-    return keys.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return grouped(keys, set_components(index, sets, similarity))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
