@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linkrank.llm import binary, packing, rans
+from linkrank.llm import binary, packing, rans, tokens
 from linkrank.llm.combinations import plan_windows
 from linkrank.llm.tokens import WordEncoder, tokenizer_source
 from linkrank.session import job_folder
@@ -46,6 +46,22 @@ def test_word_by_word_ids_are_the_tokenizers_own(source, wanted):
     assert [list(part) for part in np.split(ids, np.cumsum(counts)[:-1])] == wanted
 
 
+def test_random_texts_get_the_tokenizers_own_ids(source, monkeypatch):
+    monkeypatch.setattr(tokens, "WINDOW_BYTES", 50)
+    rng = random.Random(7)
+    signs = ["a", "B", "s", "ll", "'s", "'", ",", ".", "(", "<|", "|>", "<|endoftext|>", "7", "é", "e\u0301", "\u0301", "İ", "ß", "Σ",
+             "中文", "–", "_", "#", " ", " ", "\n", "\t", "\u00a0", "\u2028", "word", "THE"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(1500)]
+    tokenizer = Tokenizer.from_str(source)
+    # A small memory is forgotten many times.
+    words = WordEncoder(source, memory_pieces=600, memory_ids=900)
+    for at in range(0, len(texts), 100):
+        part = texts[at: at + 100]
+        ids, counts = words.encode(pa.array(part))
+        wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+        assert [list(p) for p in np.split(ids, np.cumsum(counts)[:-1])] == wanted
+
+
 def test_coded_blocks_decode_from_every_checkpoint():
     rng = np.random.default_rng(0)
     for n in (0, 1, 9, 500):
