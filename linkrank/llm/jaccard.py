@@ -40,8 +40,8 @@ HASH_BYTES = 1 << 20
 EXTRA_PROBES = 12
 
 # Probes that a task sorts at a time, and shingles of the corpus per range of probes.
-PROBES_HELD = 1_000_000
-PART_SHINGLES = 3_000_000
+PROBES_HELD = 400_000
+PART_SHINGLES = 1_500_000
 
 OPEN, COUNTED, COUNTS = 0, 1, 2
 
@@ -203,6 +203,15 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "set_key bigint, shingles array<bigint>")
 
 
+def chosen_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id, null included, is among ``ids``."""
+    ids = stored(ids.select(F.col("doc_id").alias("id")).distinct(), "chosen")
+    if ids.count() <= BROADCAST_IDS:
+        # So few ids go to the texts; more of them meet the texts in a shuffle.
+        ids = F.broadcast(ids)
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
+
+
 def candidates_sets(docs: DataFrame, keys: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """(set_key, shingles) of every set that has enough tokens in common with others to link.
 
@@ -218,11 +227,7 @@ def candidates_sets(docs: DataFrame, keys: DataFrame, shingle_words: int, simila
     least = F.floor(F.col("n_shingles") * float(similarity) / EXTRA_PROBES)
     chosen = (keys.where("set_key <> 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
               .join(counts, "set_key").where(F.col("shared") > least).select("doc_id"))
-    chosen = stored(chosen, "chosen")
-    if chosen.count() <= BROADCAST_IDS:
-        # So few ids go to the texts; more of them meet the texts in a shuffle.
-        chosen = F.broadcast(chosen)
-    return shingle_sets(docs.join(chosen, "doc_id", "left_semi"), shingle_words).dropDuplicates(["set_key"])
+    return shingle_sets(chosen_documents(docs, chosen), shingle_words).dropDuplicates(["set_key"])
 
 
 def signatures(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -232,19 +237,22 @@ def signatures(sets: DataFrame, similarity: Fraction) -> DataFrame:
     known = (tokens.join(shared, "token").groupBy("set_key")
              .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared")))
     sized = sets.select("set_key", F.size("shingles").cast("bigint").alias("n")).join(known, "set_key")
+    # A prefix takes at most one token more per class than a linked set may lack; the rest stays in the JVM.
+    most = F.ceil(F.col("n") * (1 - float(similarity)) + F.col("n") / (CLASS_SIZE * float(similarity))) + 3
+    sized = sized.select("set_key", "n", F.size("shared").alias("known"), F.slice("shared", F.lit(1), most.cast("int")).alias("shared"))
 
     def rows(batches):
         for batch in batches:
             found = []
-            for key, n, shared in zip(batch.column("set_key").to_pylist(), batch.column("n").to_pylist(),
-                                      batch.column("shared")):
+            for key, n, known, shared in zip(*(batch.column(c).to_pylist() for c in ("set_key", "n", "known")),
+                                             batch.column("shared")):
                 fields = shared.values
-                for s in prefix_signatures(n, fields.field("sets").to_numpy(),
+                for s in prefix_signatures(n, known, fields.field("sets").to_numpy(),
                                            fields.field("token").to_numpy().view(np.uint64), similarity):
                     found.append((s, key, n))
             yield table_of(found, ["signature", "set_key", "n"], [pa.int64()] * 3)
 
-    return sized.select("set_key", "n", "shared").mapInArrow(rows, "signature bigint, set_key bigint, n bigint")
+    return sized.mapInArrow(rows, "signature bigint, set_key bigint, n bigint")
 
 
 def size_level(n: int, similarity: Fraction) -> int:
@@ -252,14 +260,14 @@ def size_level(n: int, similarity: Fraction) -> int:
     return int(np.floor(np.log(n) / -np.log(float(similarity)) + 1e-9))
 
 
-def prefix_signatures(n: int, sets: np.ndarray, tokens: np.ndarray, similarity: Fraction) -> set[int]:
-    """The signatures of a set of n tokens, given those that other sets have too, rarest first.
+def prefix_signatures(n: int, known: int, sets: np.ndarray, tokens: np.ndarray, similarity: Fraction) -> set[int]:
+    """The signatures of a set of n tokens, of which other sets have ``known`` too; given the rarest of these in order.
 
     Tokens that no other set has come first in the order.  A linked set lacks at most
     ``spare`` tokens, so one more single token finds it; a class with c tokens in the prefix
     finds it by a combination of two once c - 1 of them count.
     """
-    needed = spare(n, similarity) + 1 - (n - len(tokens))
+    needed = spare(n, similarity) + 1 - (n - known)
     if needed <= 0:
         return set()
     rare = int(np.searchsorted(sets, RARE_SETS, side="right"))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.jaccard import (FEW_SETS, fits, grouped, labelled, linked, links_in_blocks, open_signatures, set_key,
-                                  sets_of, shingle_sets)
+from linkrank.llm.jaccard import (FEW_SETS, chosen_documents, fits, grouped, labelled, linked, links_in_blocks, open_signatures,
+                                  set_key, sets_of, shingle_sets)
 from linkrank.llm.shared import documents, stored
 from linkrank.llm.words import FACTOR, mix
 from linkrank.operators.components import components
@@ -27,8 +27,9 @@ from linkrank.operators.components import components
 SHINGLE_WORDS = 4
 SIMILARITY = Fraction(4, 5)
 
-# Minima in all bands.  Of pairs at a similarity of 4/5, one in twenty million shares no band.
-BANDS, BAND_ROWS = 32, 4
+# Minima in all bands.  Of pairs at a similarity of 4/5, one in two million shares no band; documents that
+# only have a passage in common hardly ever do.
+BANDS, BAND_ROWS = 48, 6
 HASHES = BANDS * BAND_ROWS
 MULTIPLIERS = mix(np.arange(1, HASHES + 1)) | np.uint64(1)
 
@@ -119,33 +120,45 @@ def least_estimate(similarity: Fraction) -> float:
     return float(similarity) - DEVIATIONS * (agree * (1 - agree) / HASHES) ** 0.5 / (1 - chance)
 
 
-def confirmed(pairs: DataFrame, bits: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) of set keys that link: those whose signatures are near enough, compared exactly."""
-    left, right = (bits.select(F.col("set_key").alias(k), F.col("bits").alias(f"{k}_bits")) for k in "ab")
+def screened(pairs: DataFrame, signatures: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) of set keys whose packed signatures are near enough."""
+    left, right = (signatures.select(F.col("set_key").alias(k), F.col("bits").alias(f"{k}_bits")) for k in "ab")
     near = (pairs.join(left, "a").join(right, "b").where(estimated("a_bits", "b_bits") >= least_estimate(similarity))
             .select("a", "b"))
-    return linked(near, sets, similarity)
+    return stored(near, "near-pairs")
 
 
-def band_components(index: DataFrame, bits: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """(node, component) for every set that links with another one, given the ``index`` (signature, set_key, n).
+def whole_sets(docs: DataFrame, signatures: DataFrame, keys: DataFrame, shingle_words: int) -> DataFrame:
+    """(set_key, shingles) of the sets in the columns of ``keys``, from one document each."""
+    wanted = keys.select(F.explode(F.array(*keys.columns)).alias("set_key")).distinct()
+    chosen = chosen_documents(docs, signatures.join(wanted, "set_key"))
+    return stored(shingle_sets(chosen, shingle_words).join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]), "shingle-sets")
 
-    One set of each band is compared with all others there.  Then only sets that share a band but
-    not yet a component are compared: each pair where they are few, else in blocks.
+
+def band_components(docs: DataFrame, index: DataFrame, signatures: DataFrame, shingle_words: int,
+                    similarity: Fraction) -> DataFrame:
+    """(node, component) for every set that links with another one.
+
+    Takes the ``index`` (signature, set_key, n) of sets that share a band, and their ``signatures`` (set_key,
+    doc_id, bits).  One set of each band is compared with all others there.  Then only sets that
+    share a band but not yet a component are compared: each pair where they are few, else in blocks.
     """
     current = index.join(stored(open_signatures(labelled(index, None)), "bands"), "signature")
     first = current.where("set_key <> chosen.first.set_key").where(fits("n", "chosen.first.n", similarity)).select(
         F.col("chosen.first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
-    classes = stored(components(confirmed(first, bits, sets, similarity)), "components")
+    near = screened(first, signatures, similarity)
+    classes = stored(components(linked(near, whole_sets(docs, signatures, near, shingle_words), similarity)), "components")
 
-    placed = stored(labelled(current.select("signature", "set_key", "n"), classes), "index")
+    placed = stored(labelled(index, classes), "index")
     current = placed.join(stored(open_signatures(placed), "bands"), "signature")
     few = current.where(F.col("size") <= FEW_SETS).select("signature", "set_key", "n", "component")
     other = few.toDF("signature", "b", "m", "other")
     pairs = (few.join(other, "signature").where("set_key < b and component <> other").where(fits("n", "m", similarity))
              .select(F.col("set_key").alias("a"), "b").distinct())
-    links = confirmed(pairs, bits, sets, similarity).unionByName(
-        links_in_blocks(current.where(F.col("size") > FEW_SETS), sets, similarity))
+    near, many = screened(pairs, signatures, similarity), current.where(F.col("size") > FEW_SETS)
+    both = near.unionByName(many.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")))
+    sets = whole_sets(docs, signatures, both, shingle_words)
+    links = linked(near, sets, similarity).unionByName(links_in_blocks(many, sets, similarity))
     return components(links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
@@ -153,28 +166,23 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
     """(doc_id, n_shingles, component_id, kept): which near copies belong together, and which one stays.
 
     Takes (doc_id, text) and ignores other columns.  Two documents link when the Jaccard similarity of their
-    sets of ``shingle_words``-word shingles is at least ``similarity`` (from 1/2 up); component_id is the smallest
+    sets of ``shingle_words``-word shingles is at least ``similarity`` (from 3/4 up); component_id is the smallest
     doc_id reachable over links, and kept tells that it is the document's own.  Shorter texts have one
     shingle, the whole sequence; texts without words, and nulls, have none and stand alone.  All rows of
     a repeated doc_id stay, an unlinked one without a doc_id is kept, and an empty table gives no rows.
 
-    Pairs share a band by chance: at a similarity of 4/5 one in twenty million is missed, at 1/2 one in eight.
+    Pairs share a band by chance: at a similarity of 4/5 one in two million is missed, at 3/4 one in twelve thousand.
     """
-    if similarity < Fraction(1, 2):
-        raise ValueError("the similarity must be 1/2 or more")
+    if similarity < Fraction(3, 4):
+        raise ValueError("the similarity must be 3/4 or more")
     rows = stored(signed(docs, shingle_words), "signatures")
     several = rows.where(F.size("bands") > 0)
     index = several.select(F.explode("bands").alias("signature"), "set_key", F.col("n_shingles").alias("n"))
-    # Only sets that meet another one in a band are needed in full.
     met = index.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
     index = stored(index.join(met.select("signature"), "signature"), "index")
-    needed = index.select("set_key").distinct()
-    chosen = several.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")).join(needed, "set_key")
-    chosen = stored(chosen, "chosen")
-    ids = chosen.select(F.col("doc_id").alias("id")).distinct()
-    whole = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
-    sets = stored(shingle_sets(whole, shingle_words).dropDuplicates(["set_key"]), "shingle-sets")
-    groups = grouped(rows, band_components(index, chosen.select("set_key", "bits"), sets, similarity))
+    signatures = stored(several.join(index.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")), "near-signatures")
+    groups = grouped(rows, band_components(docs, index, signatures, shingle_words, similarity))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
