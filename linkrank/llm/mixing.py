@@ -18,8 +18,10 @@ from linkrank.sources.tables import read_table, spread
 # Characters of text in a block.
 BLOCK_CHARS = 1 << 16
 
-# Slots of a period, shared out in proportion to the weights; each source has one at least.
+# Slots of a period, shared out in proportion to the weights.  It grows until the least weight has a slot, up to
+# a limit; sources of a still smaller share have one all the same.
 PERIOD_SLOTS = 500
+MOST_SLOTS = 10_000
 
 # Weights follow the sources' sizes to this power: small sources count for more than their size.
 TEMPERATURE = 0.7
@@ -35,10 +37,12 @@ def source_shares(sizes: DataFrame, weights: DataFrame | None) -> DataFrame:
     else:
         given = weights.select(source_key("source"), "weight")
         wanted = sizes.join(given, "source_key", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-    whole = wanted.agg(F.sum("weight").alias("whole"))
+    wanted = wanted.where("weight > 0")
+    whole = wanted.agg(F.sum("weight").alias("whole"), F.min("weight").alias("least"))
+    slots = F.least(F.lit(MOST_SLOTS), F.greatest(F.lit(PERIOD_SLOTS), F.ceil(F.col("whole") / F.col("least"))))
     # One row of totals meets the few rows of sources.
     return wanted.join(F.broadcast(whole)).select("source_key", F.greatest(
-        F.lit(1), F.round(F.col("weight") / F.col("whole") * PERIOD_SLOTS)).cast("bigint").alias("slots"))
+        F.lit(1), F.round(F.col("weight") / F.col("whole") * slots)).cast("bigint").alias("slots"))
 
 
 def source_key(column: str) -> Column:
@@ -60,9 +64,14 @@ def period(shares: DataFrame) -> DataFrame:
             F.ceil((x["k"] + 1) * q / x["s"]["slots"]).alias("deadline"), i.alias("at"), x["k"].alias("job"),
             F.floor(x["k"] * q / x["s"]["slots"]).alias("release")))
         next_one = F.array_min(F.filter(jobs, lambda j: j["release"] <= slot))
-        taken = F.struct(next_one["deadline"].alias("deadline"), next_one["at"].alias("at"), next_one["job"].alias("job"))
-        done = F.transform(state["done"], lambda k, i: F.when(i == next_one["at"], k + 1).otherwise(k))
-        return F.struct(done.alias("done"), F.concat(state["out"], F.array(taken)).alias("out"))
+
+        def take(job: Column) -> Column:
+            taken = F.struct(job["deadline"].alias("deadline"), job["at"].alias("at"), job["job"].alias("job"))
+            done = F.transform(state["done"], lambda k, i: F.when(i == job["at"], k + 1).otherwise(k))
+            return F.struct(done.alias("done"), F.concat(state["out"], F.array(taken)).alias("out"))
+
+        # The array of one binds the slot's job, which is then worked out once and not for every source.
+        return F.element_at(F.transform(F.array(next_one), take), 1)
 
     slots = F.aggregate(F.sequence(F.lit(0).cast("bigint"), q - 1), begin, step, lambda state: state["out"])
     placed = gathered.select("sources", "period_slots", F.posexplode(slots).alias("slot", "taken"))
@@ -72,13 +81,13 @@ def period(shares: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Every column of ``docs`` with ``mix``: (block, release, deadline, slot, start).
+    """Every column of ``docs`` with ``mix``: (block, release, deadline, slot, start), which replaces a column of that name.
 
     ``weights`` has source and weight; without it, sources count by size to the power 0.7.  Sorting
     by ``mix.slot``, then ``mix.start``, gives the mixture.  Documents fill a source's blocks
     in a fixed random order; each belongs to the block it begins in, so a block has the text
-    of ``block_chars`` characters give or take one document.  No row is dropped or repeated: a source
-    that runs out leaves its later slots empty.  A null text counts as empty, and rows with a
+    of ``block_chars`` characters give or take one document.  No row is repeated, and none is dropped but those
+    of sources whose weight is 0, null or missing in ``weights``.  A source that runs out leaves its later slots empty.  A null text counts as empty, and rows with a
     null source form a source of their own.
     """
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("bigint") + 1
@@ -106,7 +115,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, block_chars: int =
             .withColumn("mix", F.struct(
                 k.alias("block"), F.floor(k * q / slots).alias("release"), F.ceil((k + 1) * q / slots).alias("deadline"),
                 (F.floor(k / slots) * q + F.col("__slot")).alias("slot"), F.col("__start").alias("start")))
-            .select(*docs.columns, "mix"))
+            .select(*[c for c in docs.columns if c != "mix"], "mix"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

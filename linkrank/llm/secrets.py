@@ -33,15 +33,30 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key runs to its END line; one cut short, to the end of its header and base64 lines.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[nr])*+(?:[A-Z][A-Za-z-]*+: [^\r\n]*+|[A-Za-z0-9+/=]{16,}+))*+)")
+
 # Further credentials with a fixed form.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("slack", r"xox[abprs]-[0-9A-Za-z-]{10,}"),
     Rule("stripe", r"[rs]k_live_[0-9A-Za-z]{16,}"),
+    Rule("github", r"ghp_[0-9A-Za-z]{36,}"),
+    Rule("github_app", r"ghs_[0-9A-Za-z]{36,}"),
+    Rule("github_fine", r"github_pat_[0-9A-Za-z_]{22,}"),
+    Rule("gitlab", r"glpat-[0-9A-Za-z_-]{20,}"),
+    Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
+    Rule("npm", r"npm_[0-9A-Za-z]{36,}"),
+    Rule("web_token", r"eyJ[0-9A-Za-z_-]{10,}\.eyJ[0-9A-Za-z_-]{10,}\.[0-9A-Za-z_-]{10,}"),
 )
 
 REDACTED = "[SECRET]"
 
+# Holds the secrets while a text is redacted.
+FOUND = "secrets found"
+
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """Alternatives of lower-case trigrams, all of one of which any match holds; none if a
@@ -113,11 +128,11 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     return F.when(text.rlike(rule.pattern), F.aggregate(found, begin, step, lambda done: done["out"])).otherwise(begin["out"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, into: str = "secrets") -> DataFrame:
     """Every column of ``docs`` with ``secrets``: (start, kind, end, name) of each match of a rule, by
     start, then by the rules' order.
 
-    A null text has none.  Rows that share a doc_id are searched each by itself.
+    The new column has the name ``into`` and replaces one that has it.  A null text has no secrets.  Rows that share a doc_id are searched each by itself.
     """
     text = F.coalesce("text", F.lit(""))
     known = candidates(docs, rules).select(F.col("doc_id").alias("__doc"), F.col("rules").alias("__rules"))
@@ -125,7 +140,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     none = F.array().cast("array<struct<start:int,kind:int,end:int,name:string>>")
     found = [F.when(F.coalesce(F.array_contains("__rules", rule.name), F.lit(False)), spans(text, rule, k)).otherwise(none)
              if trigram_query(rule.pattern) else spans(text, rule, k) for k, rule in enumerate(rules)]
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("__doc", "__rules")
+    return joined.withColumn(into, F.array_sort(F.concat(*found))).drop("__doc", "__rules")
 
 
 def listed(found: Column) -> Column:
@@ -134,7 +149,7 @@ def listed(found: Column) -> Column:
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """The documents with every secret in their text replaced by ``[SECRET]``; a null text stays null."""
+    """The documents with every secret in their text replaced by ``[SECRET]``; a null text and all other columns stay."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, span: Column) -> Column:
@@ -144,9 +159,9 @@ def redacted(docs: DataFrame) -> DataFrame:
         longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out"))
         return F.when(span["start"] >= done["at"], fresh).otherwise(longer)
 
-    rest = F.aggregate("secrets", start, step, lambda d: F.concat(d["out"], F.substring("text", d["at"] + 1, F.char_length("text"))))
-    clean = F.when(F.size("secrets") > 0, rest).otherwise(F.col("text"))
-    return find_secrets(docs).withColumn("text", clean).drop("secrets")
+    rest = F.aggregate(FOUND, start, step, lambda d: F.concat(d["out"], F.substring("text", d["at"] + 1, F.char_length("text"))))
+    clean = F.when(F.size(FOUND) > 0, rest).otherwise(F.col("text"))
+    return find_secrets(docs, into=FOUND).withColumn("text", clean).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,11 @@ def stored(frame: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def in_file_order(table: DataFrame) -> DataFrame:
-    """A table read from Parquet files with ``place``: each row's number, from 0, in the order it was written in."""
+def in_file_order(table: DataFrame, name: str = "place") -> DataFrame:
+    """A table read from Parquet files with each row's number, from 0, in the order it was written in.
+
+    The number's column replaces one that has its ``name``.
+    """
     rows = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
     sizes = rows.groupBy("__file").agg((F.max("__row") + 1).alias("n"))
     # Part numbers have five digits or more, so they don't sort as text.
@@ -35,8 +38,8 @@ def in_file_order(table: DataFrame) -> DataFrame:
     before = Window.orderBy(part, "__file").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("__file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__first"))
     # One row per file.
-    return (rows.join(F.broadcast(firsts), "__file").withColumn("place", F.col("__first") + F.col("__row"))
-            .select(*table.columns, "place"))
+    return (rows.join(F.broadcast(firsts), "__file").withColumn(name, F.col("__first") + F.col("__row"))
+            .select(*[c for c in table.columns if c != name], name))
 
 
 def cut_points(docs: DataFrame, parts: int) -> list[int]:

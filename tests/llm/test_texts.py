@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from near_texts import components_by_force, near_texts
+from pyspark.sql import functions as F
 
 from linkrank.llm import jaccard, likelihood, mixing, phrases, secrets, toxicity
 from linkrank.llm.markov import Model, log10_probabilities
+from linkrank.session import job_folder
 
 SCHEMA = "doc_id bigint, text string, source string, n bigint"
 
@@ -56,6 +59,31 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean == ["é [SECRET]' [SECRET]", "token=abc password: token:abcdef [SECRET]", "[SECRET]", None, "AKIA1"]
 
 
+def test_whole_private_keys_go(spark):
+    # Made-up keys: whole, with headers, cut short, and a begin line alone.
+    body = "\n".join("QUJD" * 12 for _ in range(20))
+    whole = f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,X-Y\n\n{body}\nAB==\n-----END RSA PRIVATE KEY-----"
+    texts = [f"a {whole} b", f"a -----BEGIN PRIVATE KEY-----\n{body}\n\nSome more words.", "-----BEGIN PRIVATE KEY----- b",
+             "-----BEGIN PRIVATE KEY-----" + " word" * 200_000]
+    clean = [r.text for r in secrets.redacted(frame(spark, texts).withColumn("secrets", F.lit("s"))).orderBy("doc_id").collect()]
+    assert clean == ["a [SECRET] b", "a [SECRET]\n\nSome more words.", "[SECRET] b", "[SECRET]" + " word" * 200_000]
+
+
+def test_contract_columns_equal_plain_search(spark):
+    # Made-up credentials between random signs.
+    rng = random.Random(11)
+    signs = ["password", "Token", "api_key", "secret", "=", ": ", '"', "'", " ", "é", "AKIA", "Q7Z9" * 4, "0af3" * 6, "abc", "deadbeef", "\n", "x.y-z"]
+    texts = ["".join(rng.choices(signs, k=25)) for _ in range(150)]
+    spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").write.parquet(f"{(folder := job_folder(spark, 't-secrets'))}/documents.parquet")
+    for row in secrets.document_secrets(spark, folder).collect():
+        found = []
+        for k, rule in enumerate(secrets.BASE_RULES):
+            found += [(m.start(), k, m.end()) for m in re.finditer(rule.pattern, texts[row.doc_id]) if len(m[rule.group]) >= rule.least]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(f[1] == k for f in found) for k in range(3)]
+        listed = ",".join(f"{secrets.BASE_RULES[k].name}:{a}:{b}" for a, k, b in sorted(found))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert secrets.trigram_query("(token|api_?key)=") == [frozenset({"api", "key"}), frozenset({"tok", "oke", "ken"})]
@@ -136,3 +164,15 @@ def test_blocks_keep_to_their_windows(spark):
     first = [r.source for r in sorted(found, key=lambda r: r.slot)[:100]]
     assert [first.count(s) for s in ("a", "b", None)] == [20, 50, 30]
     assert mixing.mixed(docs.limit(0)).count() == 0
+    assert {r.source for r in mixing.mixed(docs, spark.createDataFrame([("a", 0.0), ("b", 2.0)], "source string, weight double")).collect()} == {"b"}
+
+
+def test_many_sources_and_small_weights(spark):
+    shares = spark.range(2000).selectExpr("concat('=s', id) as source_key", "1 + id % 3 as slots")
+    rows = mixing.period(shares).collect()
+    assert sorted(r.slot for r in rows) == list(range(rows[0].period_slots))
+    for r in rows:
+        assert r.job * r.period_slots // r.slots <= r.slot < -(-(r.job + 1) * r.period_slots // r.slots)
+    sizes = spark.createDataFrame([("=a", 1), ("=b", 1)], "source_key string, total bigint")
+    weights = spark.createDataFrame([("a", 0.9995), ("b", 0.0005)], "source string, weight double")
+    assert {r.source_key: r.slots for r in mixing.source_shares(sizes, weights).collect()} == {"=a": 1999, "=b": 1}
