@@ -15,6 +15,10 @@ from linkrank.llm.tokens import tokenizer_source
 from linkrank.sources.tables import read_table
 
 
+# Holds the number of each row while near copies are compared.
+ROW = "row in files"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the classifier chain rejects."""
     chain = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
@@ -22,10 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id."""
-    groups = jaccard.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: that with the smallest doc_id, of equal ones the first.
+
+    Rows without a doc_id come last.  Each row counts by itself, also where rows share a doc_id.
+    """
+    rows = in_file_order(docs, ROW)
+    groups = jaccard.similar_documents(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)).alias("first"))
+    copies = named.select(ROW).join(first.select(f"first.{ROW}"), ROW, "left_anti")
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
