@@ -65,6 +65,7 @@ def tokenize(docs: DataFrame, source: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()),
                      pa.array(data, pa.binary())], ["doc_id", "n_tokens", "ids_crc32", "ids"])
+        words.forget()
 
     return docs.select("doc_id", "text").mapInArrow(rows, TOKEN_SCHEMA)
 

@@ -41,7 +41,7 @@ EXTRA_PROBES = 12
 
 # Probes that a task sorts at a time, and shingles of the corpus per range of probes.
 PROBES_HELD = 400_000
-PART_SHINGLES = 1_500_000
+PART_SHINGLES = 3_000_000
 
 OPEN, COUNTED, COUNTS = 0, 1, 2
 
@@ -172,14 +172,15 @@ def count_shared(table: pa.Table) -> pa.Table:
     def of(*kinds):
         rows = table.filter(pa.compute.is_in(table.column("kind"), pa.array(kinds)))
         keys, values = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "values"))
-        return keys, values, np.repeat(rows.column("kind").to_numpy(), [len(k) for k in rows.column("keys")])
+        return keys, values, np.repeat(rows.column("kind").to_numpy().astype(np.uint8), pa.compute.list_value_length(rows.column("keys")))
 
     keys, tokens, kinds = of(OPEN, COUNTED)
-    order = np.lexsort((keys, tokens))
+    order = np.argsort(tokens)
     keys, tokens, kinds = keys[order], tokens[order], kinds[order]
     run = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, np.int64)
     size = np.diff(run, append=len(tokens))
-    shared = np.repeat(keys[run] != keys[run + size - 1], size) & (kinds == OPEN)
+    several = np.minimum.reduceat(keys, run) != np.maximum.reduceat(keys, run) if len(run) else np.zeros(0, bool)
+    shared = np.repeat(several, size) & (kinds == OPEN)
     counted, times, _ = of(COUNTS)
     out, at = np.unique(np.concatenate([keys[shared], counted]), return_inverse=True)
     total = np.bincount(at, np.concatenate([np.ones(int(shared.sum())), times]), len(out))

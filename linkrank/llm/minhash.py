@@ -121,16 +121,15 @@ def least_estimate(similarity: Fraction) -> float:
 
 
 def screened(pairs: DataFrame, signatures: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) of set keys whose packed signatures are near enough."""
+    """The pairs (a, b) of set keys whose packed signatures are near enough, with their ``estimate``."""
     left, right = (signatures.select(F.col("set_key").alias(k), F.col("bits").alias(f"{k}_bits")) for k in "ab")
-    near = (pairs.join(left, "a").join(right, "b").where(estimated("a_bits", "b_bits") >= least_estimate(similarity))
-            .select("a", "b"))
-    return stored(near, "near-pairs")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", estimated("a_bits", "b_bits").alias("estimate"))
+            .where(F.col("estimate") >= least_estimate(similarity)))
 
 
 def whole_sets(docs: DataFrame, signatures: DataFrame, keys: DataFrame, shingle_words: int) -> DataFrame:
-    """(set_key, shingles) of the sets in the columns of ``keys``, from one document each."""
-    wanted = keys.select(F.explode(F.array(*keys.columns)).alias("set_key")).distinct()
+    """(set_key, shingles) of the sets in the column of ``keys``, from one document each."""
+    wanted = keys.toDF("set_key").distinct()
     chosen = chosen_documents(docs, signatures.join(wanted, "set_key"))
     return stored(shingle_sets(chosen, shingle_words).join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]), "shingle-sets")
 
@@ -146,8 +145,10 @@ def band_components(docs: DataFrame, index: DataFrame, signatures: DataFrame, sh
     current = index.join(stored(open_signatures(labelled(index, None)), "bands"), "signature")
     first = current.where("set_key <> chosen.first.set_key").where(fits("n", "chosen.first.n", similarity)).select(
         F.col("chosen.first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
-    near = screened(first, signatures, similarity)
-    classes = stored(components(linked(near, whole_sets(docs, signatures, near, shingle_words), similarity)), "components")
+    near = stored(screened(first, signatures, similarity).groupBy("b").agg(
+        F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"), "near-pairs")
+    sets = whole_sets(docs, signatures, near.select("a").distinct().union(near.select("b")), shingle_words)
+    classes = stored(components(linked(near, sets, similarity)), "components")
 
     placed = stored(labelled(index, classes), "index")
     current = placed.join(stored(open_signatures(placed), "bands"), "signature")
@@ -155,9 +156,10 @@ def band_components(docs: DataFrame, index: DataFrame, signatures: DataFrame, sh
     other = few.toDF("signature", "b", "m", "other")
     pairs = (few.join(other, "signature").where("set_key < b and component <> other").where(fits("n", "m", similarity))
              .select(F.col("set_key").alias("a"), "b").distinct())
-    near, many = screened(pairs, signatures, similarity), current.where(F.col("size") > FEW_SETS)
-    both = near.unionByName(many.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")))
-    sets = whole_sets(docs, signatures, both, shingle_words)
+    near = stored(screened(pairs, signatures, similarity).select("a", "b"), "near-pairs")
+    many = current.where(F.col("size") > FEW_SETS)
+    keys = near.select("a").distinct().union(near.select("b").distinct()).union(many.select("set_key").distinct())
+    sets = whole_sets(docs, signatures, keys, shingle_words)
     links = linked(near, sets, similarity).unionByName(links_in_blocks(many, sets, similarity))
     return components(links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 

@@ -66,6 +66,7 @@ def pieces_of(docs: DataFrame, source: str, window: int, end_id: int) -> DataFra
                 columns = list(zip(*found))
                 names = ["doc_id", "place", "doc_tokens", "start", "length", "ids_crc32", "head_crc32", "tail_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        words.forget()
 
     return docs.select("doc_id", "text", "place").mapInArrow(rows, PIECE_SCHEMA)
 

@@ -136,7 +136,7 @@ class WordEncoder:
         self.kinds = KINDS if self._same("ab,cd. (Ef)g;h", "ab , cd . ( Ef ) g ; h") else np.where(KINDS == SPACE, SPACE, OTHER)
         self.values = BYTE_HASHES[LOWER] if self._same("AB cD", "ab cd") else BYTE_HASHES
         self.plain = plain_tokenizer(source)
-        self._forget()
+        self.forget()
 
     def _same(self, a: str, b: str) -> bool:
         return self._whole(a) == self._whole(b)
@@ -144,7 +144,8 @@ class WordEncoder:
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give back the memory of all pieces; a task does so at its end, as workers live on for other work."""
         self.known = Places(self.memory_pieces)
         self.count = self.used = 0
         self.starts = np.zeros(1 << 16, np.int64)
@@ -208,7 +209,7 @@ class WordEncoder:
     def _window(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, begins of all pieces, ids per piece) of the texts in ``data``."""
         if self.count > self.memory_pieces or self.used > self.memory_ids:
-            self._forget()
+            self.forget()
         begins, ends, hashes = self._pieces(data, offsets)
         place = self.known.find(hashes)
         missing = np.flatnonzero(place < 0)
@@ -268,7 +269,7 @@ _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def encoder(source: str) -> WordEncoder:
-    """This worker's encoder, kept between tasks so that its words stay known."""
+    """This worker's encoder, kept between tasks as reading its definition takes long."""
     key = hash(source)
     if key not in _ENCODERS:
         _ENCODERS[key] = WordEncoder(source)
