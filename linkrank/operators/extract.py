@@ -81,11 +81,12 @@ def records(lines: DataFrame, *keep: str) -> DataFrame:
 
 def link_occurrences(recs: DataFrame) -> DataFrame:
     """(src, record_degree, dst): one row per link occurrence of each record."""
+    # A plain explode makes Spark filter on the links' number first, which parses the line twice.
     return recs.select(
         F.col("title").alias("src"),
         F.size("links").alias("record_degree"),
-        F.explode("links").alias("dst"),
-    )
+        F.explode_outer("links").alias("dst"),
+    ).where(F.col("dst").isNotNull())
 
 
 def link_edges(recs: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import links_of, title_of
-from linkrank.session import checkpoint_root
+from linkrank.session import checkpoint_root, job_folder
+from linkrank.sources.rounds import RoundTables
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ROUNDS = 10
@@ -407,12 +408,14 @@ def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
     join of two consecutive rounds; only that scalar reaches the driver.
     """
     graph, n = RankGraph.from_dump(dump)
+    # Written rounds have a lifetime: only the two that are compared exist at a time, and in the end the last.
+    tables = RoundTables(dump.sparkSession, job_folder(dump.sparkSession, "rank-rounds"), graph.partitions)
     with fixed_plan(dump.sparkSession):
-        previous = checkpointed(graph.seed_round(n, damping))
+        previous = tables.write(1, graph.seed_round(n, damping))
         k = 1
         while k < max_rounds:
-            current = checkpointed(graph.step(previous, damping))
             k += 1
+            current = tables.write(k, graph.step(previous, damping))
             moved = (
                 current.join(previous.withColumnRenamed("rank", "before"), "id")
                 .agg(F.max(F.abs(F.col("rank") - F.col("before"))).alias("moved"))
@@ -421,6 +424,7 @@ def rank_until_converged(dump: DataFrame, tolerance: float = 1e-6,
             previous = current
             if moved is None or moved <= tolerance:
                 break
+    tables.keep_from(k)
     graph.release()
     return graph.titled(previous).withColumn("rounds", F.lit(k).cast("int"))
 

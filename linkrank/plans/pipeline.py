@@ -9,7 +9,8 @@ Stages, each writing its result under the job folder before the next starts:
    of the smallest base name.
 2. ``seeded_graph``: (title, rank = 1/N, links) per titled line.
 3. ``graph``: vertex ids and the weighted edge table of the rank rounds.
-4. ``rounds/round=K``: the ranks (id, rank) after round K.
+4. ``rounds/round=K``: the ranks (id, rank) after round K, partitioned on disk like
+   the edges, so that the next round and a restarted run read them in place.
 5. ``ranking``: ``title<TAB>rank`` text lines, highest rank first.
 
 A stage whose output is already committed is not run again, so starting the
@@ -31,12 +32,12 @@ from linkrank.operators.rank import (
     DEFAULT_DAMPING,
     DEFAULT_ROUNDS,
     RankGraph,
-    checkpointed,
     fixed_plan,
     init_ranks,
 )
-from linkrank.session import committed, remove_own
+from linkrank.session import committed, file_versions
 from linkrank.sources.ranking import write_ranking
+from linkrank.sources.rounds import RoundTables
 
 
 def count_lines(spark: SparkSession, dump: DataFrame, folder: str) -> DataFrame:
@@ -89,7 +90,10 @@ def seed_graph(spark: SparkSession, recs: DataFrame, n: int, folder: str) -> Dat
 
 
 def prepared_graph(spark: SparkSession, seeded: DataFrame, folder: str) -> RankGraph:
-    """Vertex ids and edges, written under ``folder/graph`` once and cached per run."""
+    """Vertex ids and edges, written under ``folder/graph`` once and cached per run.
+
+    The number of partitions is stored with them, as the stored rounds have as many buckets.
+    """
     path = f"{folder}/graph"
     vertices, edges = f"{path}/vertices", f"{path}/edges"
     if not (committed(spark, vertices) and committed(spark, edges)):
@@ -101,19 +105,24 @@ def prepared_graph(spark: SparkSession, seeded: DataFrame, folder: str) -> RankG
             return spark.read.parquet(target)
 
         RankGraph.tables(seeded.select("title", "links"), cut=write)
-    return RankGraph.from_saved(spark.read.parquet(vertices), spark.read.parquet(edges))
+    parts = f"{path}/partitions"
+    known = spark.read.parquet(parts).first()[0] if committed(spark, parts) else None
+    graph = RankGraph.from_saved(spark.read.parquet(vertices), spark.read.parquet(edges), known)
+    if known is None:
+        spark.createDataFrame([(graph.partitions,)], "partitions int").coalesce(1).write.mode("overwrite").parquet(parts)
+    return graph
 
 
 def check_settings(spark: SparkSession, dump: DataFrame, folder: str, damping: float, n_mode: str) -> None:
     """Tie a job folder to its damping, count rule and dump; refuse to go on with others.
 
-    A dump is known by its files; one that comes from no file, by its rows.  More or fewer rounds
+    A dump is known by its files' names, sizes and times of change; one that comes from no file, by its rows.  More or fewer rounds
     than before are fine, as every round's result is the same.
     """
     path = f"{folder}/settings"
     files = sorted(dump.inputFiles())
     if files:
-        source = hashlib.sha256("\n".join(files).encode()).hexdigest()
+        source = hashlib.sha256("\n".join(file_versions(spark, files)).encode()).hexdigest()
     else:
         source = str(tuple(dump.agg(F.count("*"), F.sum(F.xxhash64(*dump.columns).cast("decimal(38,0)"))).first()))
     wanted = (float(damping), n_mode, source)
@@ -126,13 +135,6 @@ def check_settings(spark: SparkSession, dump: DataFrame, folder: str, damping: f
         "overwrite").parquet(path)
 
 
-def _last_round(spark: SparkSession, rounds_dir: str, rounds: int) -> int:
-    for k in range(rounds, 0, -1):
-        if committed(spark, f"{rounds_dir}/round={k}"):
-            return k
-    return 0
-
-
 def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
                  rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING,
                  n_mode: str = "lines") -> DataFrame:
@@ -147,29 +149,14 @@ def run_rank_job(spark: SparkSession, dump: DataFrame, folder: str,
         spark, lines.where(F.col("title").isNotNull()).select("title", "links"), n, folder
     )
     graph = prepared_graph(spark, seeded, folder)
-    rounds_dir = f"{folder}/rounds"
-    done = _last_round(spark, rounds_dir, rounds)
-    written_here: set[int] = set()
-    latest = None
+    tables = RoundTables(spark, f"{folder}/rounds", graph.partitions)
+    done = tables.last(rounds)
+    latest = tables.read(done) if done else None
     with fixed_plan(spark):
         for k in range(done + 1, rounds + 1):
-            if k == 1:
-                ranks = graph.seed_round(n, damping)
-            else:
-                previous = latest
-                if previous is None:
-                    previous = spark.read.parquet(f"{rounds_dir}/round={k - 1}")
-                ranks = graph.step(previous, damping)
-            # The checkpoint cuts lineage and keeps the hash partitioning for the
-            # next round; the Parquet copy is the state a restarted run reads.
-            latest = checkpointed(ranks)
-            latest.write.mode("overwrite").parquet(f"{rounds_dir}/round={k}")
-            written_here.add(k)
-            if k - 1 in written_here:
-                remove_own(spark, f"{rounds_dir}/round={k - 1}")
+            latest = tables.write(k, graph.step(latest, damping) if k > 1 else graph.seed_round(n, damping))
+    tables.keep_from(rounds)
     if rounds > 0:
-        if latest is None:
-            latest = spark.read.parquet(f"{rounds_dir}/round={rounds}")
         final = graph.titled(latest)
     else:
         final = seeded.select("title", "rank").dropDuplicates(["title"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,20 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
+    """Name, size and time of change of each file, given by URI."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def version(uri: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        return f"{uri} {status.getLen()} {status.getModificationTime()}"
+
+    # A large dump has very many files, and each answer takes a moment.
+    with ThreadPoolExecutor(32) as pool:
+        return list(pool.map(version, files))
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
     marker, fs = _fs_path(spark, f"{folder.rstrip('/')}/_SUCCESS")

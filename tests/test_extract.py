@@ -52,3 +52,13 @@ def test_an_unclosed_link_before_many_spaces_is_parsed_in_linear_time(spark):
     line = "<title>A</title>[[ B ]] [[" + " " * 100_000 + "x"
     frame = spark.createDataFrame([(line,)], "line string")
     assert list(frame.select(links_of("line").alias("links")).first().links) == ["B"]
+
+
+def test_links_are_parsed_once(spark):
+    from linkrank.operators.extract import link_edges, records
+    from linkrank.operators.profile import occurrences
+
+    recs = records(dump_frame(spark, ["<title>A</title>[[B]]"]))
+    for frame in (link_edges(recs), occurrences(recs)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("regexp_extract_all(") == 1, plan

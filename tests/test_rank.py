@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from linkrank.operators.extract import records
 from linkrank.operators.rank import (
     RankGraph,
     dump_page_ranks,
+    fixed_plan,
     page_ranks,
     rank_dump_lines,
     run_rounds,
@@ -211,6 +213,40 @@ def test_pipeline_resumes_from_the_last_written_round(spark, tiny_tables):
     assert [line.split("\t")[0] for line in text.splitlines()] == [r.title for r in fresh]
 
 
+def test_a_stored_round_is_read_in_place(spark):
+    from linkrank.sources.rounds import RoundTables
+
+    lines = [f"<title>P{k}</title>[[P{k * 7 % 40}]][[P{k * 3 % 40}]]" for k in range(40)]
+    graph = RankGraph.from_records(records(dump_frame(spark, lines)))
+    folder = job_folder(spark, "t-rounds")
+    tables = RoundTables(spark, folder, graph.partitions)
+    with fixed_plan(spark):
+        first = tables.write(1, graph.seed_round(40))
+        again = RoundTables(spark, folder, graph.partitions)
+        assert again.last(10) == 1
+        assert sorted(again.read(1).collect()) == sorted(first.collect())
+        for ranks in (first, again.read(1)):
+            plan = graph.step(ranks)._jdf.queryExecution().executedPlan().toString()
+            # Only the sums by target move; the cached edges were partitioned before.
+            assert plan.count("ENSURE_REQUIREMENTS") == 1 and "Bucketed: true" in plan, plan
+    tables.write(2, graph.step(first))
+    tables.write(3, graph.step(first))
+    assert [tables.last(k) for k in (1, 2, 3)] == [0, 2, 3]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("linkrank")]
+    graph.release()
+
+
+def test_a_rewritten_dump_is_refused(spark):
+    source, folder = job_folder(spark, "t-dump"), job_folder(spark, "t-job")
+    dump_frame(spark, ["<title>A</title>[[B]]"]).coalesce(1).write.parquet(source)
+    run_rank_job(spark, spark.read.parquet(source), folder, rounds=1)
+    run_rank_job(spark, spark.read.parquet(source), folder, rounds=1)
+    name = next(f for f in os.listdir(source.removeprefix("file:")) if f.startswith("part-"))
+    os.utime(os.path.join(source.removeprefix("file:"), name), (1, 1))
+    with pytest.raises(ValueError):
+        run_rank_job(spark, spark.read.parquet(source), folder, rounds=1)
+
+
 def test_a_job_folder_refuses_other_settings(spark):
     dump = dump_frame(spark, ["<title>A</title>[[B]]", "<title>B</title>[[A]]"])
     folder = job_folder(spark, "t-settings")
