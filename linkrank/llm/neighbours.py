@@ -80,7 +80,8 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int, pivots: int = PIVOT
 
     ``vectors`` has vec_id and embedding, other columns are ignored; ``is_query`` is a
     condition on vec_id.  A query is compared with every vector but those of its own id; ties go to
-    the smaller id; fewer than k others are all returned; no vectors give no rows.
+    the smaller id; fewer than k others are all returned; no vectors give no rows.  Rows that
+    share a query's id ask once, with the smallest of their vectors; of other repeated ids, each row counts.
     """
     spark = vectors.sparkSession
     whole = stored(quantized(vectors), "vectors")
@@ -100,7 +101,8 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int, pivots: int = PIVOT
     placed = whole.mapInArrow(assign, "vec_id bigint, v array<bigint>, cell bigint, radius double")
     summary = placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect()
     cells, sizes, radii = (np.array(c) for c in zip(*summary)) if summary else (np.zeros(0, np.int64),) * 3
-    queries = whole.where(is_query)
+    # Rows that share a query's id ask once and are never its neighbours; ``own`` tells how many there are.
+    queries = whole.where(is_query).groupBy("vec_id").agg(F.min("v").alias("v"), F.count("*").alias("own"))
     query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     blocks = -(-sizes // BLOCK_VECTORS)
 
@@ -110,14 +112,15 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int, pivots: int = PIVOT
             middle, reach = q @ centres[cells].T, np.linalg.norm(q, axis=1)[:, None] * radii
             low, high = middle - reach, middle + reach
             order = np.argsort(-low, axis=1)
-            # One more than k, as the query itself may be among them.
-            enough = (np.cumsum(sizes[order], axis=1) > k).argmax(1)
+            # As many more than k as rows have the query's id, since all of them may be among the nearest.
+            needed = k + batch.column("own").to_numpy()
+            enough = (np.cumsum(sizes[order], axis=1) >= needed[:, None]).argmax(1)
             certain = np.take_along_axis(low, order, 1)[np.arange(len(q)), enough]
-            certain[sizes.sum() <= k] = -np.inf
+            certain[sizes.sum() < needed] = -np.inf
             rows, at = np.nonzero(high + 1e-6 * (1 + np.abs(high)) >= certain[:, None])
             copies = blocks[at]
             block = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            taken = batch.take(pa.array(np.repeat(rows, copies)))
+            taken = batch.select(["vec_id", "v"]).take(pa.array(np.repeat(rows, copies)))
             yield pa.RecordBatch.from_arrays(
                 [*taken.columns, pa.array(np.repeat(cells[at], copies)), pa.array(block)], ["vec_id", "v", "cell", "block"])
 

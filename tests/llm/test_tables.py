@@ -48,3 +48,11 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
         wanted += [(q, k + 1, i, scores[i]) for k, i in enumerate(order)]
     assert [tuple(r) for r in found] == wanted
     assert neighbours.nearest_by_product(frame.limit(0), F.col("vec_id") > 0, 5).count() == 0
+
+
+def test_repeated_query_ids_have_all_their_neighbours(spark):
+    rows = [(0, [1.0, float(k % 2)]) for k in range(12)] + [(k, [0.5, 0.01 * k]) for k in range(1, 30)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest_by_product(frame, F.col("vec_id") == 0, 10, pivots=4).orderBy("rank").collect()
+    # The smallest of the vectors with the query's id asks.
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(k, k, 1024 * 512) for k in range(1, 11)]
