@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,25 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+# Bytes of rows that go to a Python worker, or come back, at a time.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Run queries with Arrow batches of few bytes, then restore the setting.
+
+    Each batch stands in memory several times, in the executor and in its Python workers.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(frame: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     """The frame written once to the shared checkpoint folder and read back.
 
@@ -22,7 +44,8 @@ def stored(frame: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     """
     spark = frame.sparkSession
     folder = job_folder(spark, job)
-    frame.write.option("compression", codec).parquet(folder)
+    with small_batches(spark):
+        frame.write.option("compression", codec).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
