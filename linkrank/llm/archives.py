@@ -36,6 +36,7 @@ LEAST_SHARED_BYTES = 0
 # The table has no time of capture.
 DATE = "1970-01-01T00:00:00Z"
 RECORD_ID = "<urn:page:%s>"
+NO_ID = "none"
 END = "\r\n"
 
 CHUNK_SCHEMA = ("record_id string, chunk bigint, data binary, payload_bytes bigint, payload_digest string, "
@@ -54,21 +55,21 @@ def write_archives(pages: DataFrame, folder: str, segment_chars: int = SEGMENT_C
 
     A null payload is an empty one and a null url an unknown target.  Of pages with equal payloads of at
     least ``least_shared_bytes`` bytes the one with the largest page_id holds it; rows that share this
-    page_id hold it each.  Other columns are ignored.
+    page_id hold it each.  A null page_id counts as the smallest.  Other columns are ignored.
     """
-    full = pages.select("page_id", F.coalesce("url", F.lit("urn:unknown")).alias("url"),
+    # Records are named by page_id; pages without one share a name of their own.
+    full = pages.select("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit(NO_ID)).alias("name"), F.coalesce("url", F.lit("urn:unknown")).alias("url"),
                         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", sha1_base32(F.col("html")))
-    known = stored(full.select("page_id", "digest", F.octet_length("html").cast("bigint").alias("bytes")), "digests")
+    known = stored(full.select("page_id", "name", "digest", F.octet_length("html").cast("bigint").alias("bytes")), "digests")
     total = known.agg(F.sum("bytes")).first()[0] or 0
     holders = known.groupBy("digest").agg(F.max("page_id").alias("holder"))
     kinds = (known.distinct().join(holders, "digest")
              .withColumn("holder", F.when(F.col("bytes") >= least_shared_bytes, F.col("holder"))
-                         .otherwise(F.col("page_id"))))
+                         .otherwise(F.col("page_id"))).drop("page_id"))
     files = total // FILE_BYTES + 1
     # The page's id and payload decide its file, so a file's records can be written again alike.
-    rows = (full.withColumn("page_id", F.coalesce("page_id", F.lit(-1))).repartition(files, "page_id", "digest")
-            .join(kinds.withColumn("page_id", F.coalesce("page_id", F.lit(-1))), ["page_id", "digest"]))
-    revisit = F.coalesce(F.col("holder") != F.col("page_id"), F.lit(False))
+    rows = full.repartition(files, "name", "digest").join(kinds, ["name", "digest"])
+    revisit = F.col("holder").isNotNull() & ~F.col("holder").eqNullSafe(F.col("page_id"))
     segments = F.when(revisit, 1).otherwise(
         F.greatest(F.lit(1), F.ceil(F.char_length("html") / segment_chars).cast("int")))
     pieces = (rows.withColumn("segments", segments).withColumn("revisit", revisit)
@@ -80,7 +81,7 @@ def write_archives(pages: DataFrame, folder: str, segment_chars: int = SEGMENT_C
                       F.col("bytes"), F.lit(END + END))
     block = F.when(first, F.concat(answer, body)).otherwise(body)
     kind = F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")
-    record_id = F.format_string(RECORD_ID, "page_id")
+    record_id = F.format_string(RECORD_ID, "name")
 
     def line(name: str, value: Column, when: Column | None = None) -> Column:
         out = F.concat(F.lit(f"{name}: "), value, F.lit(END))
@@ -90,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str, segment_chars: int = SEGMENT_C
     header = F.concat(
         F.lit(f"WARC/1.1{END}"), line("WARC-Type", kind),
         line("WARC-Record-ID", F.when(first, record_id).otherwise(
-            F.format_string("<urn:page:%s:%s>", "page_id", "segment"))),
+            F.format_string("<urn:page:%s:%s>", "name", "segment"))),
         line("WARC-Date", F.lit(DATE)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
@@ -221,7 +222,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(spread(read_table(spark, tables_dir, "pages").select("page_id", "url", "html")), folder)
 
     def page(column: str) -> Column:
-        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
     return (read_archives(spark, folder, with_data=False).where("last")
             .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

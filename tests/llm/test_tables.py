@@ -32,6 +32,15 @@ def test_archives_round_trip_in_small_chunks(spark):
             assert b"".join(bytes(c.data) for c in chunks if c.record_id == row.record_id) == payload
 
 
+def test_pages_without_an_id_stay_apart_from_others(spark):
+    # Made-up pages: a missing id beside a real -1, alone and with equal payloads.
+    pages = [(None, "u", "same"), (-1, "v", "same"), (None, "w", "alone")]
+    folder = job_folder(spark, "t-pages")
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archives.page_archives(spark, folder).collect()}
+    assert found == {(None, 4, "revisit", -1), (-1, 4, "response", None), (None, 5, "response", None)}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 40)
     rng = np.random.default_rng(0)
