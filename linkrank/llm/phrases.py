@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.shared import cut_points, documents, part_of
@@ -88,17 +88,17 @@ def in_order(docs: DataFrame) -> DataFrame:
     """
     cuts = cut_points(docs, -(-docs.count() // RANGE_ROWS))
     placed = docs.withColumn("part", part_of(cuts))
-    firsts = sorted(placed.groupBy("part").agg(F.min("doc_id"), F.max(F.col("doc_id").isNull())).collect())
-    own = F.struct(F.col("part"), F.lit(0).alias("after_all"), F.lit(False).alias("borrowed"))
-    places = F.array(own)
-    for k, (part, first, null) in enumerate(firsts):
-        before = F.struct(F.lit(firsts[k - 1][0]).alias("part"), F.lit(int(k == 0)).alias("after_all"),
-                          F.lit(True).alias("borrowed"))
-        is_first = F.col("doc_id").isNull() if null else F.col("doc_id") == first
-        places = F.when((F.col("part") == part) & is_first, F.array(own, before)).otherwise(places)
-    return (placed.withColumn("place", F.explode(places)).select("place.*", "doc_id", "text")
-            .repartitionByRange(len(firsts) or 1, "part")
-            .sortWithinPartitions("part", "after_all", "doc_id", "borrowed"))
+    # One row per range: its first document, and the range before it.
+    firsts = placed.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("first"))
+    previous = F.lag("part").over(Window.orderBy("part"))
+    starts = firsts.select("part", F.col("first.doc_id").alias("first"), previous.isNull().cast("int").alias("after_all"),
+                           F.coalesce(previous, F.max("part").over(Window.partitionBy())).alias("before"))
+    own = F.struct("part", F.lit(0).alias("after_all"), F.lit(False).alias("borrowed"))
+    lent = F.struct(F.col("before").alias("part"), "after_all", F.lit(True).alias("borrowed"))
+    places = F.when(F.col("doc_id").eqNullSafe(F.col("first")), F.array(own, lent)).otherwise(F.array(own))
+    return (placed.join(F.broadcast(starts), "part").select(F.explode(places).alias("place"), "doc_id", "text")
+            .select("place.*", "doc_id", "text").repartitionByRange(len(cuts) + 1, "part")
+            .sortWithinPartitions("part", "after_all", "doc_id", "text", "borrowed"))
 
 
 def edited(text: str, following: str) -> str:
@@ -111,7 +111,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, its edited text and the next document, and compare them.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next.  A null text is an empty one; other columns are ignored; a single document is
+    near_next.  A null text is an empty one; other columns are ignored; texts that share a doc_id
+    follow each other in their own order, and a null doc_id comes first; a single document is
     followed by itself; an empty table gives no rows.
     """
 

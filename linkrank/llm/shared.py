@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,5 +79,11 @@ def part_of(cuts: list[int]) -> Column:
     """The range, from 0, that a row's doc_id falls in; a null comes before all."""
     if not cuts:
         return F.lit(0)
-    bounds = F.array(*[F.lit(c).cast("bigint") for c in cuts])
-    return F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda c: c <= F.col("doc_id"))))
+    bounds = np.array(cuts, np.int64)
+
+    def place(ids: pa.Array) -> pa.Array:
+        places = np.searchsorted(bounds, ids.fill_null(0).to_numpy(zero_copy_only=False), side="right")
+        places[ids.is_null().to_numpy(zero_copy_only=False)] = 0
+        return pa.array(places, pa.int32())
+
+    return F.arrow_udf(place, "int")(F.col("doc_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import jaccard, likelihood, mixing, phrases, secrets, toxicity
 from linkrank.llm.markov import Model, log10_probabilities
+from linkrank.llm.shared import part_of
 from linkrank.session import job_folder
 
 SCHEMA = "doc_id bigint, text string, source string, n bigint"
@@ -48,6 +49,24 @@ def test_fingerprints_follow_the_next_document(spark):
     assert phrases.fingerprints(frame(spark, texts)).count() == len(texts)
 
 
+def test_fingerprints_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "RANGE_ROWS", 3)
+    rows = [(None, "null id")] + [(i // 2 * 7, f"{i:03} word {'more ' * (i % 5)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = sorted((r.n_chars, r.edited_sha256) for r in phrases.compare_edits(docs).collect())
+    texts = [t for _, t in rows]
+    changed = [phrases.edited(a, b) for a, b in zip(texts, texts[1:] + texts[:1])]
+    assert found == sorted((len(t), hashlib.sha256(c.encode()).hexdigest()) for t, c in zip(texts, changed))
+
+
+def test_thousands_of_ranges_are_found_in_a_small_plan(spark):
+    cuts = list(range(10, 50_010, 10))
+    ids = spark.range(-5, 50_020).selectExpr("nullif(id, 77) as doc_id").withColumn("part", part_of(cuts))
+    assert len(ids._jdf.queryExecution().toString()) < 5_000
+    wrong = ids.where("part <> if(doc_id is null or doc_id < 10, 0, least(doc_id div 10, 5000))")
+    assert wrong.count() == 0
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7" * 8
