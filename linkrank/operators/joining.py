@@ -26,37 +26,40 @@ def one_page_per_line(dump: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> Da
     # Where the page that is open after this line began; -1: none is open; null: as before.
     begins = F.when(open_end, F.col("line_offset")).when(
         (F.size(pieces) > 1) | F.contains("line", F.lit(CLOSE)), F.lit(-1))
+    # The lines move once, to their stretch; dropping copies and all steps within a stretch keep them there.
+    # Every branch below reads that one shuffle: keys that can't be null add no filter that would set one apart.
     lines = (
-        dump.select("file_path", "line_offset", "line")
-        .dropDuplicates(["file_path", "line_offset"])
-        .withColumn("stretch", F.floor(F.col("line_offset") / stretch_bytes))
+        dump.select(F.struct("file_path").alias("file"), "line_offset", "line",
+                    F.coalesce(F.floor(F.col("line_offset") / stretch_bytes), F.lit(-1)).alias("stretch"))
+        .repartition("file", "stretch")
+        .dropDuplicates(["file", "stretch", "line_offset"])
         .withColumn("begins", begins)
     )
-    whole = lines.select("file_path", "line_offset", F.explode(begun).alias("piece")).where(
+    whole = lines.select("file", "line_offset", F.explode(begun).alias("piece")).where(
         F.contains("piece", F.lit(CLOSE))
-    ).select("file_path", "line_offset", F.concat(F.lit(OPEN), _to_close("piece")).alias("line"))
+    ).select("file.file_path", "line_offset", F.concat(F.lit(OPEN), _to_close("piece")).alias("line"))
 
     # The state at the end of each stretch carries over to the next ones.
-    ends = lines.groupBy("file_path", "stretch").agg(
+    ends = lines.groupBy("file", "stretch").agg(
         F.max_by("begins", F.when(F.col("begins").isNotNull(), F.col("line_offset"))).alias("end"))
-    before = Window.partitionBy("file_path").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("file_path", "stretch", F.last("end", True).over(before).alias("carried"))
-    within = Window.partitionBy("file_path", "stretch").orderBy("line_offset").rowsBetween(
+    before = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("file", "stretch", F.last("end", True).over(before).alias("carried"))
+    within = Window.partitionBy("file", "stretch").orderBy("line_offset").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = lines.withColumn("inside", F.last("begins", True).over(within)).join(
-        carried, ["file_path", "stretch"])
+        carried, ["file", "stretch"])
     continued = placed.select(
-        "file_path", F.coalesce("inside", "carried").alias("page"), "line_offset",
+        "file", F.coalesce("inside", "carried", F.lit(-1)).alias("page"), "line_offset",
         pieces[0].alias("text")).where(F.col("page") >= 0)
     started = lines.where(open_end).select(
-        "file_path", F.col("line_offset").alias("page"), "line_offset",
+        "file", F.coalesce("line_offset", F.lit(-1)).alias("page"), "line_offset",
         F.concat(F.lit(OPEN), F.element_at(pieces, -1)).alias("text"))
     # Only pages that close are put together: one that never does could run to the end of its file.
-    closed = continued.where(F.contains("text", F.lit(CLOSE))).select("file_path", "page")
-    parts = started.unionByName(continued).join(closed, ["file_path", "page"], "left_semi")
-    joined = parts.groupBy("file_path", "page").agg(
+    closed = continued.where(F.contains("text", F.lit(CLOSE))).select("file", "page")
+    parts = started.unionByName(continued).join(closed, ["file", "page"], "left_semi")
+    joined = parts.groupBy("file", "page").agg(
         F.array_sort(F.collect_list(F.struct("line_offset", "text"))).alias("parts")
-    ).select("file_path", F.col("page").alias("line_offset"),
+    ).select("file.file_path", F.col("page").alias("line_offset"),
              _to_close(F.array_join(F.col("parts.text"), " ")).alias("line"))
     return whole.unionByName(joined)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import assert_same_rows, dump_frame
 
 from linkrank.operators.extract import clean_links, extract_links
+from linkrank.operators.joining import one_page_per_line
 from linkrank.operators.mass import (
     attach_mass,
     damp,
@@ -14,7 +17,7 @@ from linkrank.operators.mass import (
     rank_step,
     ranks,
 )
-from linkrank.operators.rank import init_ranks, pagerank
+from linkrank.operators.rank import fixed_plan, init_ranks, pagerank
 from linkrank.plans.pipeline import link_graph
 from linkrank.session import job_folder
 from linkrank.sources.state import read_graph, write_graph
@@ -89,3 +92,16 @@ def test_rank_loop_partitions_grow_with_the_edges(spark):
     assert _partitions(frame, None, 1000) == configured
     assert _partitions(frame, None, 10**10) == 2683  # 10^10 edges of 36 bytes in 128 MiB parts
     assert _partitions(frame, 5, 10**10) == 5
+
+
+def test_pages_are_joined_after_one_shuffle_of_the_lines(spark):
+    dump = dump_frame(spark, ["a<page>b", "c", "d</page><page>e</page>", "<page>f"])
+    dump = dump.union(dump)
+    pages = one_page_per_line(dump, stretch_bytes=2)
+    assert sorted(map(tuple, pages.collect())) == [
+        ("dumps/a.xml", 0, "<page>b c d</page>"), ("dumps/a.xml", 2, "<page>e</page>")]
+    with fixed_plan(spark):
+        plan = one_page_per_line(dump)._jdf.queryExecution().executedPlan().toString()
+    # Copies are dropped where the lines of a stretch are, not in a shuffle of their own.
+    moves = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert moves and not [keys for keys in moves if "line_offset" in keys]
