@@ -39,8 +39,9 @@ HASH_BYTES = 1 << 20
 # A set has one probe per so many tokens beyond those that a linked set may lack.
 EXTRA_PROBES = 12
 
-# Probes that a task sorts at a time, and shingles of the corpus per range of probes.
+# Probes that a task packs at a time, and sorts at a time; shingles of the corpus per range of probes.
 PROBES_HELD = 400_000
+PROBES_SORTED = 250_000
 PART_SHINGLES = 3_000_000
 
 OPEN, COUNTED, COUNTS = 0, 1, 2
@@ -167,24 +168,42 @@ def probes(docs: DataFrame, parts: int, shingle_words: int, similarity: Fraction
 
 
 def count_shared(table: pa.Table) -> pa.Table:
-    """(set_key, shared): tokens of one part that each set has in common with another one."""
+    """(set_key, shared): tokens of one part that each set has in common with another one.
 
-    def of(*kinds):
-        rows = table.filter(pa.compute.is_in(table.column("kind"), pa.array(kinds)))
-        keys, values = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "values"))
-        return keys, values, np.repeat(rows.column("kind").to_numpy().astype(np.uint8), pa.compute.list_value_length(rows.column("keys")))
+    Each row's tokens are in ascending order, so a range of tokens is a slice of every row; one range after
+    another is sorted, and no copy of the whole part is made.
+    """
+    rows, found = [], []
+    for kind, keys, values in zip(table.column("kind").to_pylist(), table.column("keys"), table.column("values")):
+        keys, values = keys.values.to_numpy(), values.values.to_numpy()
+        if kind == COUNTS:
+            found.append((keys, values))
+        elif len(keys):
+            rows.append((kind == OPEN, keys, values.view(np.uint64)))
+    if rows:
+        low, high = min(int(t[0]) for _, _, t in rows), max(int(t[-1]) for _, _, t in rows)
+        ranges = sum(len(t) for _, _, t in rows) // PROBES_SORTED + 1
+        borders = np.array([low + (high - low) * k // ranges for k in range(1, ranges)], np.uint64)
+        cuts = [[0, *np.searchsorted(t, borders).tolist(), len(t)] for _, _, t in rows]
+        for k in range(ranges):
+            keys, tokens = (np.concatenate([r[i][c[k]: c[k + 1]] for r, c in zip(rows, cuts)]) for i in (1, 2))
+            alone = np.repeat([r[0] for r in rows], [c[k + 1] - c[k] for c in cuts])
+            found.append(np.unique(keys_in_common(keys, tokens, alone), return_counts=True))
+    keys, times = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (zip(*found) if found else ((), ())))
+    out, at = np.unique(keys, return_inverse=True)
+    total = np.bincount(at, times, len(out))
+    return pa.table({"set_key": pa.array(out, pa.int64()), "shared": pa.array(total.astype(np.int64))})
 
-    keys, tokens, kinds = of(OPEN, COUNTED)
+
+def keys_in_common(keys: np.ndarray, tokens: np.ndarray, counting: np.ndarray) -> np.ndarray:
+    """The key of each ``counting`` entry whose token occurs under another key too."""
+    if not len(keys):
+        return keys
     order = np.argsort(tokens)
-    keys, tokens, kinds = keys[order], tokens[order], kinds[order]
-    run = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, np.int64)
-    size = np.diff(run, append=len(tokens))
-    several = np.minimum.reduceat(keys, run) != np.maximum.reduceat(keys, run) if len(run) else np.zeros(0, bool)
-    shared = np.repeat(several, size) & (kinds == OPEN)
-    counted, times, _ = of(COUNTS)
-    out, at = np.unique(np.concatenate([keys[shared], counted]), return_inverse=True)
-    total = np.bincount(at, np.concatenate([np.ones(int(shared.sum())), times]), len(out))
-    return pa.table({"set_key": pa.array(out, pa.int64()), "shared": pa.array(total.astype(np.int64))})
+    keys, tokens = keys[order], tokens[order]
+    run = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    several = np.minimum.reduceat(keys, run) != np.maximum.reduceat(keys, run)
+    return keys[np.repeat(several, np.diff(run, append=len(tokens))) & counting[order]]
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -33,6 +34,22 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, few_sets):
     assert found == components_by_force(texts, Fraction(3, 4))
 
 
+def test_shared_tokens_are_counted_in_little_memory():
+    rng = np.random.default_rng(5)
+    tokens = [np.sort(rng.integers(0, 1 << 40, 50_000)) for _ in range(40)]
+    tokens[1][:] = tokens[0]
+    keys = [np.full(50_000, k) for k in range(1, 41)]
+    numbers = pa.list_(pa.int64())
+    part = pa.table({"kind": [jaccard.OPEN] * 40, "keys": pa.array(keys, numbers), "values": pa.array(tokens, numbers)})
+    tracemalloc.start()
+    found = jaccard.count_shared(part).to_pydict()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    shared = dict(zip(found["set_key"], found["shared"]))
+    assert shared[1] == shared[2] == 50_000
+    assert most < part.nbytes
+
+
 def test_no_documents_have_no_groups(spark):
     assert jaccard.similar_documents(frame(spark, ["a"]).limit(0)).count() == 0
 
