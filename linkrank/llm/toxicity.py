@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.shared import documents, stored
 from linkrank.llm.tokens import slabs
-from linkrank.llm.words import NO_LETTER, mix, word_hashes
+from linkrank.llm.words import NO_LETTER, beginning_hashes, mix
 from linkrank.sources.tables import read_table
 
 # The chain for the ``labels`` table: a category, and the label's value that means it applies.
@@ -29,16 +29,15 @@ TRAINING_ROWS = 12_000
 
 FOLDS = 4
 FEATURES = 1_500
-BEGIN_BYTES = 7
+# Inflected and compound words share a beginning, whose length differs from word to word and by language.
+BEGIN_BYTES = range(3, 8)
 DESCENT_ROUNDS = 150
 PENALTY = 2e-4
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, features): which words, and beginnings of words, each text has; each once per text."""
-    words, counts, begins = word_hashes(texts, NO_LETTER, BEGIN_BYTES)
-    rows = np.tile(np.repeat(np.arange(len(texts)), counts), 2)
-    return rows, np.concatenate([words, begins])
+    """(rows, features): which words, and beginnings of words, each text has; as often as they occur."""
+    return beginning_hashes(texts, NO_LETTER, BEGIN_BYTES)
 
 
 def once(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +59,16 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, extra: np.ndarray, wanted:
     n, more = len(wanted), extra.shape[1]
     count = max(1, int(used.sum()))
     w = v = np.zeros(width + more + 1)
-    # The features of a row bound the curvature of its loss.
-    step = 4 / (np.quantile(np.bincount(rows, minlength=n), 0.99) + more + 1)
+    # How far each weight may move: its column and the size of the rows that have it bound the curvature of the
+    # loss.  So the weights of rare features settle as soon as those of common ones.
+    size = np.where(used, np.bincount(rows, minlength=n) + extra.sum(1) + 1, 0) / count
+    bound = np.concatenate([np.bincount(columns, size[rows], width), size @ extra, [size.sum()]]) / 4 + PENALTY
     for k in range(DESCENT_ROUNDS):
         score = np.bincount(rows, v[columns], n) + extra @ v[width: width + more] + v[-1]
         error = np.where(used, sigmoid(score) - wanted, 0) / count
         slope = np.concatenate([np.bincount(columns, error[rows], width), error @ extra, [error.sum()]])
         slope[:-1] += PENALTY * v[:-1]
-        new = v - step * slope
+        new = v - slope / bound
         v = new + k / (k + 3) * (new - w)
         w = new
     return w

@@ -8,6 +8,8 @@ on every machine; different ones collide with a chance of about 2**-64 a pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -88,6 +90,34 @@ def word_hashes(texts: pa.Array, between: np.ndarray = SPACE, begin_bytes: int =
     return out
 
 
+def beginning_hashes(texts: pa.Array, between: np.ndarray, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(place of the text, hash) of every word, and of every word's first so many bytes for each of ``sizes``.
+
+    A word with fewer bytes has no such beginning; one with as many is its own.
+    """
+    data, offsets = text_bytes(texts)
+    # One place more than there are bytes, so that the last word ends too.
+    solid = np.zeros(len(data) + 1, bool)
+    solid[:-1] = ~between[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = True
+    starts = solid.copy()
+    starts[1:] &= ~solid[:-1] | begins[1:]
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:] = solid[:-1] & (~solid[1:] | begins[1:])
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+    rows, lengths = np.searchsorted(offsets, starts, side="right") - 1, ends - starts
+    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(int(place.max(initial=0)) + 1)[place], out=sums[1:])
+    found = [(rows, mix(sums[ends] - sums[starts]))]
+    for size in sizes:
+        long = lengths >= size
+        at = starts[long]
+        found.append((rows[long], mix(sums[at + size] - sums[at] + np.uint64(size))))
+    return np.concatenate([r for r, _ in found]), np.concatenate([h for _, h in found])
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words; with fewer words, of the whole sequence as one."""
     size = min(size, len(words))

@@ -181,6 +181,24 @@ def test_the_chain_learns_from_earlier_categories(spark):
     assert len(chain.probabilities(pa.array([None, ""], pa.string()))) == 2
 
 
+def test_inflected_toxic_words_are_known_by_their_beginnings(spark):
+    # Made-up words: 2 stems with very many endings among common words, in one text of 12.
+    rng = random.Random(3)
+    common = ["".join(rng.choices("aeioust", k=rng.randint(2, 9))) for _ in range(300)]
+    texts = []
+    for i in range(3_000):
+        words = rng.choices(common, k=120)
+        if i % 12 == 0:
+            words[rng.randrange(120)] = rng.choice(["vrek", "gromb"]) + "".join(rng.choices("aeioustlmn", k=5))
+        texts.append(" ".join(words))
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, 1, int(i % 12 == 0)) for i in range(2_000)], "doc_id bigint, quality int, toxic int")
+    rows = toxicity.score(docs.where("doc_id >= 2000"), toxicity.train(docs, labels)).collect()
+    found = [r.rejected for r in rows if r.doc_id % 12 == 0]
+    assert sum(found) >= 0.95 * len(found)
+    assert sum(r.rejected for r in rows) - sum(found) <= 0.01 * len(rows)
+
+
 def test_the_chain_learns_from_twelve_thousand_documents(spark):
     ids = [r.id for r in spark.range(12_000).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()]
     late = set(ids[8_000::2])
