@@ -31,9 +31,10 @@ class RoundTables:
         return next((k for k in range(most, 0, -1) if committed(self.spark, self.path(k))), 0)
 
     def write(self, k: int, ranks: DataFrame) -> DataFrame:
-        """Store round k, read it back and remove the rounds that this object stored before k - 1."""
+        """Store round k, (id, rank) and any further columns, read it back and remove the rounds that this object
+        stored before k - 1."""
         name = _table_name()
-        (ranks.select("id", "rank").write.format("parquet").mode("overwrite").bucketBy(self.buckets, "id")
+        (ranks.write.format("parquet").mode("overwrite").bucketBy(self.buckets, "id")
          .option("path", self.path(k)).saveAsTable(name))
         self.written.add(k)
         self.keep_from(k - 1)

@@ -184,6 +184,25 @@ def test_until_converged_matches_brute_force(spark, tiny_tables):
     close({r.title: r.rank for r in got}, current, 1e-9)
 
 
+def test_until_converged_stores_changes_and_moves_only_sums(spark, tiny_tables, monkeypatch):
+    from linkrank.operators.rank import rank_until_converged
+    from linkrank.sources.rounds import RoundTables
+
+    seen, write = [], RoundTables.write
+
+    def shuffles(plan):
+        below = plan.children()
+        return (plan.nodeName() == "Exchange") + sum(shuffles(below.apply(i)) for i in range(below.size()))
+
+    def watched(tables, k, ranks):
+        seen.append((ranks.columns, shuffles(ranks._jdf.queryExecution().executedPlan())))
+        return write(tables, k, ranks)
+
+    monkeypatch.setattr(RoundTables, "write", watched)
+    rank_until_converged(spark.read.parquet(f"{tiny_tables}/dump_lines.parquet"), max_rounds=3)
+    assert seen[1:] == [(["id", "rank", "moved"], 1)] * 2
+
+
 def test_stream_refresh_ends_at_the_batch_ranking(spark, tiny_tables):
     from linkrank.plans.edits import rank_after_edits
     from linkrank.plans.streams import stream_rank_refresh
