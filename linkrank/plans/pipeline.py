@@ -36,6 +36,7 @@ from linkrank.operators.rank import (
     init_ranks,
 )
 from linkrank.session import committed, file_versions
+from linkrank.sources.dump import small_splits
 from linkrank.sources.ranking import write_ranking
 from linkrank.sources.rounds import RoundTables
 
@@ -63,7 +64,8 @@ def parse_dump(spark: SparkSession, dump: DataFrame, folder: str) -> DataFrame:
     """Write (file_name, title, links) of every non-empty line to ``folder/lines`` once."""
     path = f"{folder}/lines"
     if not committed(spark, path):
-        parsed_lines(dump).write.mode("overwrite").parquet(path)
+        with small_splits(spark):
+            parsed_lines(dump).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

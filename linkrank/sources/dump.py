@@ -8,7 +8,8 @@ folders count as one file, as the line counting expects.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +35,24 @@ def read_dump(spark: SparkSession, paths: str | Iterable[str],
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
     return frame.select(decoded.alias("file_name"), F.col("value").alias("line"))
+
+
+# Splits of the input for each core, so that cores that finish early take over from slow ones.
+SPLITS_PER_CORE = 4
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files in several splits a core, then restore the setting; a number of splits set by the user stays.
+
+    Decompressing takes long for each byte, so a few large splits would leave most cores idle in the end.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(SPLITS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -28,3 +28,20 @@ def test_reads_globs_folders_and_compressed_files(spark):
                  .collect())
     want = sorted((os.path.basename(n), line) for n, ls in files.items() for line in ls)
     assert got == want
+
+
+def test_a_dump_is_parsed_in_several_splits_a_core(spark, tmp_path):
+    from linkrank.plans.pipeline import parse_dump
+
+    # One dump file made up for the test.
+    (tmp_path / "a.xml").write_text("".join(f"<title>{n}</title>[[{n + 1}]]\n" for n in range(50000)))
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, "1k")
+    try:
+        lines = parse_dump(spark, read_dump(spark, str(tmp_path / "a.xml")), job_folder(spark, "test-splits"))
+    finally:
+        spark.conf.set(cost, before)
+    assert lines.count() == 50000
+    assert len(lines.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
