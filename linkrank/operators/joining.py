one_page_per_line: read and shuffle the dump's lines once

Symptom: one_page_per_line read the dump twice and went through its shuffled lines six times to join the pages.
Evidence: For 258,022 dump lines (about 0.1 GB) it read 750,199 rows, the stored pages included, wrote 345 MB of shuffle data, read 1,032 MB of it and took 355 JVM CPU seconds a GB. A filter on line_offset for one step had been pushed below the shuffle, so Spark planned a second scan and shuffle for it; finding the pages that close repeated all steps before it.
Fix: A line's continued and begun parts now come from one pass, and a window over each page's parts tells whether it closes. No filter reaches the scan any more, so all steps share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 482 s, shuffle 3.54 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 240 -> 206 MB; at 6 GB of input CPU 3377 -> 1850 s, shuffle 21.25 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 16.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 310 MB; with hot keys, at 1 GB of input CPU 652 -> 452 s, shuffle 3.54 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 240 -> 206 MB.

@@ -26,38 +26,37 @@ def one_page_per_line(dump: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> Da
     # Where the page that is open after this line began; -1: none is open; null: as before.
     begins = F.when(open_end, F.col("line_offset")).when(
         (F.size(pieces) > 1) | F.contains("line", F.lit(CLOSE)), F.lit(-1))
-    # The lines move once, to their stretch; dropping copies and all steps within a stretch keep them there.
-    # Every branch below reads that one shuffle: keys that can't be null add no filter that would set one apart.
-    lines = (
+    # The lines are read once and move once, to their stretch; every step below starts from that shuffle.
+    # A filter on the dump's own columns, or on keys that can be null, would make Spark read and move them again.
+    moved = (
         dump.select(F.struct("file_path").alias("file"), "line_offset", "line",
                     F.coalesce(F.floor(F.col("line_offset") / stretch_bytes), F.lit(-1)).alias("stretch"))
         .repartition("file", "stretch")
-        .dropDuplicates(["file", "stretch", "line_offset"])
-        .withColumn("begins", begins)
     )
+    lines = moved.dropDuplicates(["file", "stretch", "line_offset"])
     whole = lines.select("file", "line_offset", F.explode(begun).alias("piece")).where(
         F.contains("piece", F.lit(CLOSE))
     ).select("file.file_path", "line_offset", F.concat(F.lit(OPEN), _to_close("piece")).alias("line"))
 
-    # The state at the end of each stretch carries over to the next ones.
-    ends = lines.groupBy("file", "stretch").agg(
+    # The state at the end of each stretch carries over to the next ones.  Copies of a line don't change it.
+    ends = moved.withColumn("begins", begins).groupBy("file", "stretch").agg(
         F.max_by("begins", F.when(F.col("begins").isNotNull(), F.col("line_offset"))).alias("end"))
     before = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("file", "stretch", F.last("end", True).over(before).alias("carried"))
     within = Window.partitionBy("file", "stretch").orderBy("line_offset").rowsBetween(
         Window.unboundedPreceding, -1)
-    placed = lines.withColumn("inside", F.last("begins", True).over(within)).join(
+    placed = lines.withColumn("begins", begins).withColumn("inside", F.last("begins", True).over(within)).join(
         carried, ["file", "stretch"])
-    continued = placed.select(
-        "file", F.coalesce("inside", "carried", F.lit(-1)).alias("page"), "line_offset",
-        pieces[0].alias("text")).where(F.col("page") >= 0)
-    started = lines.where(open_end).select(
-        "file", F.coalesce("line_offset", F.lit(-1)).alias("page"), "line_offset",
-        F.concat(F.lit(OPEN), F.element_at(pieces, -1)).alias("text"))
+    # A line can carry on one page and begin another that stays open.
+    page = F.coalesce("inside", "carried", F.lit(-1))
+    continued = F.when(page >= 0, F.struct(page.alias("page"), pieces[0].alias("text")))
+    started = F.when(open_end, F.struct(
+        F.col("line_offset").alias("page"), F.concat(F.lit(OPEN), F.element_at(pieces, -1)).alias("text")))
+    parts = placed.select("file", "line_offset", F.explode(F.array(continued, started)).alias("part")).select(
+        "file", "line_offset", "part.*").where(F.col("page") >= 0)
     # Only pages that close are put together: one that never does could run to the end of its file.
-    closed = continued.where(F.contains("text", F.lit(CLOSE))).select("file", "page")
-    parts = started.unionByName(continued).join(closed, ["file", "page"], "left_semi")
-    joined = parts.groupBy("file", "page").agg(
+    closes = F.max(F.contains("text", F.lit(CLOSE))).over(Window.partitionBy("file", "page"))
+    joined = parts.withColumn("closes", closes).where("closes").groupBy("file", "page").agg(
         F.array_sort(F.collect_list(F.struct("line_offset", "text"))).alias("parts")
     ).select("file.file_path", F.col("page").alias("line_offset"),
              _to_close(F.array_join(F.col("parts.text"), " ")).alias("line"))

@@ -105,3 +105,15 @@ def test_pages_are_joined_after_one_shuffle_of_the_lines(spark):
     # Copies are dropped where the lines of a stretch are, not in a shuffle of their own.
     moves = re.findall(r"hashpartitioning\((.*?)\)", plan)
     assert moves and not [keys for keys in moves if "line_offset" in keys]
+    # Every step starts from that shuffle, so both halves of the dump are read once.
+    assert plan.count("Scan ") == 2
+
+
+def test_pages_with_null_texts_places_and_files(spark):
+    rows = [(None, 0, "<page>a"), (None, 1, None), (None, 2, "b</page>"), ("f", None, "<page>c</page>"),
+            ("f", 3, "<page>d"), ("f", 9, "</page> <page>e"), ("g", 0, "<page>open"), ("g", 5, ""), ("g", 6, None)]
+    dump = spark.createDataFrame(rows, "file_path string, line_offset bigint, line string")
+    for stretch in (2, 1000):
+        pages = one_page_per_line(dump.union(dump), stretch).collect()
+        assert sorted(map(tuple, pages), key=repr) == [
+            ("f", 3, "<page>d </page>"), ("f", None, "<page>c</page>"), (None, 0, "<page>a b</page>")]
