one_page_per_line: find page tags without splitting each line

Symptom: Most of the CPU time of one_page_per_line went into looking for page tags in its lines.
Evidence: Three steps split every line by a regular expression, though two of them need only the text before the first opening tag and after the last one.
Fix: These two steps take the two ends of a line with substring_index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 482 s, shuffle 3.54 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 240 -> 206 MB; at 6 GB of input CPU 3377 -> 1850 s, shuffle 21.25 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 16.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 310 MB; with hot keys, at 1 GB of input CPU 652 -> 452 s, shuffle 3.54 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 240 -> 206 MB.

@@ -19,13 +19,13 @@ def one_page_per_line(dump: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> Da
     its lines are joined by one space, and line_offset is that of the first.  Text outside pages
     and pages that never close are left out.  Rows at the same file position count once.
     """
-    # Splitting at the opening tag gives what continues from earlier lines, then one piece per page begun here.
-    pieces = F.split("line", OPEN)
-    begun = F.slice(pieces, 2, F.size(pieces))
-    open_end = (F.size(pieces) > 1) & ~F.contains(F.element_at(pieces, -1), F.lit(CLOSE))
+    # What a line continues from earlier ones ends at its first opening tag; what it leaves open begins at its last.
+    opens = F.contains("line", F.lit(OPEN))
+    head, tail = F.substring_index("line", OPEN, 1), F.substring_index("line", OPEN, -1)
+    open_end = opens & ~F.contains(tail, F.lit(CLOSE))
     # Where the page that is open after this line began; -1: none is open; null: as before.
     begins = F.when(open_end, F.col("line_offset")).when(
-        (F.size(pieces) > 1) | F.contains("line", F.lit(CLOSE)), F.lit(-1))
+        opens | F.contains("line", F.lit(CLOSE)), F.lit(-1))
     # The lines are read once and move once, to their stretch; every step below starts from that shuffle.
     # A filter on the dump's own columns, or on keys that can be null, would make Spark read and move them again.
     moved = (
@@ -34,6 +34,8 @@ def one_page_per_line(dump: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> Da
         .repartition("file", "stretch")
     )
     lines = moved.dropDuplicates(["file", "stretch", "line_offset"])
+    pieces = F.split("line", OPEN)
+    begun = F.slice(pieces, 2, F.size(pieces))
     whole = lines.select("file", "line_offset", F.explode(begun).alias("piece")).where(
         F.contains("piece", F.lit(CLOSE))
     ).select("file.file_path", "line_offset", F.concat(F.lit(OPEN), _to_close("piece")).alias("line"))
@@ -49,9 +51,9 @@ def one_page_per_line(dump: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> Da
         carried, ["file", "stretch"])
     # A line can carry on one page and begin another that stays open.
     page = F.coalesce("inside", "carried", F.lit(-1))
-    continued = F.when(page >= 0, F.struct(page.alias("page"), pieces[0].alias("text")))
+    continued = F.when(page >= 0, F.struct(page.alias("page"), head.alias("text")))
     started = F.when(open_end, F.struct(
-        F.col("line_offset").alias("page"), F.concat(F.lit(OPEN), F.element_at(pieces, -1)).alias("text")))
+        F.col("line_offset").alias("page"), F.concat(F.lit(OPEN), tail).alias("text")))
     parts = placed.select("file", "line_offset", F.explode(F.array(continued, started)).alias("part")).select(
         "file", "line_offset", "part.*").where(F.col("page") >= 0)
     # Only pages that close are put together: one that never does could run to the end of its file.
